@@ -32,16 +32,19 @@ class RawSources:
     """Raw landing tables under one directory, optionally as of one extract.
 
     `max_batch` gives the sources as they stood at extract r: rows with
-    batch_id <= r.
+    batch_id <= r. `min_batch` keeps only extracts from that one on.
     """
 
     spark: SparkSession
     source_dir: str
     fmt: str = "parquet"
     max_batch: int | None = None
+    min_batch: int | None = None
 
     def read(self, name: str) -> DataFrame:
-        return read_source(self.spark, self.source_dir, name, fmt=self.fmt, max_batch=self.max_batch)
+        return read_source(
+            self.spark, self.source_dir, name, fmt=self.fmt, max_batch=self.max_batch, min_batch=self.min_batch
+        )
 
 
 def mark_literal(mark: str | None) -> Column:

@@ -152,6 +152,7 @@ def read_source(
     name: str,
     fmt: str = "parquet",
     max_batch: int | None = None,
+    min_batch: int | None = None,
     **csv_options: str,
 ) -> DataFrame:
     """Read one raw source with missing-value tokens as nulls.
@@ -159,7 +160,8 @@ def read_source(
     Columns are bound by name: the catalog columns that exist come first in
     catalog order, and columns the catalog does not know are dropped. An absent
     catalog column stays absent, so validation can reject the source for it.
-    `max_batch` reads the source as it stood at that extract (batch_id <= n).
+    `max_batch` reads the source as it stood at that extract (batch_id <= n);
+    `min_batch` reads only the extracts from that one on (batch_id >= n).
     CSV files are read with a header and every column as text.
     """
     src = SOURCES[name]
@@ -176,6 +178,8 @@ def read_source(
     df = normalize_missing(df.select(*present))
     if max_batch is not None:
         df = df.filter(F.col("batch_id") <= F.lit(max_batch))
+    if min_batch is not None:
+        df = df.filter(F.col("batch_id") >= F.lit(min_batch))
     return df
 
 
