@@ -14,13 +14,14 @@ TIMESTAMP_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 
 
-def parse_timestamp(c: str | Column) -> Column:
+def parse_timestamp(c: str | Column, trimmed: bool = False) -> Column:
     """Trimmed text to a `timestamp_ntz` truncated to whole seconds, else null.
 
     Each value is parsed on its own. Other layouts (`dd/MM/yyyy HH:mm`,
     `not-a-date`) and impossible dates (`2022-02-30`, `0000-00-00`) give null.
+    `trimmed` says the input has no outer white space already.
     """
-    t = strip(as_column(c))
+    t = as_column(c) if trimmed else strip(as_column(c))
     seconds = F.regexp_replace(F.substring(t, 1, 19), "T", " ")
     return F.when(t.rlike(TIMESTAMP_FORM), seconds.try_cast("timestamp_ntz"))
 

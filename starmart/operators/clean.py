@@ -35,9 +35,13 @@ _RULES: dict[str, dict[str, object]] = {
     "customers": {"customer_state": _UPPER, "customer_city": title_case},
     "sellers": {"seller_state": _UPPER, "seller_city": title_case},
     "products": {"product_category_name": _category},
-    "orders": {"order_status": _LOWER, **{c: parse_timestamp for c in ORDER_TIMES}},
-    "items": {"order_item_id": whole_int, "price": round_money, "freight_value": round_money},
-    "payments": {"payment_type": _LOWER, "payment_value": round_money},
+    "orders": {"order_status": _LOWER, **{c: lambda x: parse_timestamp(x, trimmed=True) for c in ORDER_TIMES}},
+    "items": {
+        "order_item_id": lambda x: whole_int(x, trimmed=True),
+        "price": lambda x: round_money(x, trimmed=True),
+        "freight_value": lambda x: round_money(x, trimmed=True),
+    },
+    "payments": {"payment_type": _LOWER, "payment_value": lambda x: round_money(x, trimmed=True)},
 }
 
 

@@ -16,13 +16,14 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmart.operators.dimensions import DIMENSION_OF_SOURCE, LINEAGE, dim_schema
 from starmart.operators.facts import FACT_SCHEMA
 from starmart.operators.upsert import keyed_upsert
-from starmart.operators.validate import REASON, validation_counts
+from starmart.functions.times import parse_timestamp
+from starmart.operators.validate import REASON
 from starmart.plans.star import DIMENSION_SOURCES, RawSources, StarBuild
 from starmart.plans.warehouse import TableStore
 from starmart.plans.watermark import load_watermark, save_watermark
@@ -67,8 +68,7 @@ class RunResult:
 
 def init_star(store: TableStore) -> None:
     """Create the five star tables, empty, where they do not exist yet."""
-    for name, schema in STAR_TABLES.items():
-        store.create_if_absent(name, schema)
+    store.create_if_absent(STAR_TABLES)
 
 
 def read_star(store: TableStore) -> dict[str, DataFrame]:
@@ -100,80 +100,111 @@ class _Run:
         self.run_ts = (run_timestamp or dt.datetime.now()).replace(microsecond=0)
         self.run_id = f"{self.run_ts:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         self.stop_before = stop_before
-        self.persisted: list[DataFrame] = []
         self.counts: dict[str, tuple[int, int, int]] = {}
+        self.latest_purchase: dt.datetime | None = None
+        self.persisted: list[DataFrame] = []
+
+    def release(self) -> None:
+        for df in self.persisted:
+            df.unpersist()
+        self.persisted.clear()
 
     def step(self, name: str) -> None:
         if self.stop_before == name:
             raise RunStopped(f"run {self.run_id} stopped before {name}")
 
-    def read_counted(self, build: StarBuild, source: str) -> DataFrame:
-        """Validate one source once: quarantine its rejects and count it."""
+    def quarantine_and_count(self, build: StarBuild, source: str) -> None:
+        """Write one source's rejected rows and count the source in the same job.
+
+        The validated rows are kept (memory, then disk) for the cleaning that
+        follows; the counts are observed on them before the reject filter, so
+        the quarantine write is the only pass over the source at this step.
+        For orders the latest accepted purchase time is observed as well.
+        """
         tagged = build.tagged(source).persist(StorageLevel.MEMORY_AND_DISK)
         self.persisted.append(tagged)
         build._cache[source] = tagged
-        self.store.append_run(f"quarantine/{source}", self.run_id, tagged.filter(F.col(REASON).isNotNull()))
-        row = validation_counts(tagged).first()
-        self.counts[source] = (int(row[0]), int(row[1]), int(row[2]))
-        return tagged
+        ok = F.col(REASON).isNull()
+        metrics = [
+            F.count(F.lit(1)).alias("total"),
+            F.count_if(ok).alias("valid"),
+            F.count_if(~ok).alias("invalid"),
+        ]
+        if source == "orders":
+            metrics.append(F.max(F.when(ok, parse_timestamp("order_purchase_timestamp"))).alias("latest"))
+        obs = Observation(f"{source}-{self.run_id}")
+        observed = tagged.observe(obs, *metrics)
+        self.store.append_run(f"quarantine/{source}", self.run_id, observed.filter(~ok))
+        m = obs.get
+        self.counts[source] = (int(m["total"]), int(m["valid"]), int(m["invalid"]))
+        if source == "orders":
+            self.latest_purchase = m.get("latest")
 
     def refresh_dimensions(self, build: StarBuild) -> None:
-        """Validate, quarantine, clean and upsert the three dimensions."""
+        """Quarantine, clean and upsert the three dimensions; publish them together."""
+        staged = {}
         for source in DIMENSION_SOURCES:
-            self.read_counted(build, source)
+            self.quarantine_and_count(build, source)
             table, key = DIMENSION_OF_SOURCE[source]
             merged = keyed_upsert(
                 self.store.read(table), build.dimension(source, lineage=True), [key], order_col=LINEAGE
             )
-            self.store.publish(table, merged)
+            staged[table] = self.store.stage(table, merged)
+        self.store.commit(staged)
+
+    def load_fact(self, build: StarBuild) -> None:
+        """Upsert this run's fact rows; refuse to publish null prices or freight."""
+        obs = Observation(f"fact-{self.run_id}")
+        delta = build.fact().observe(
+            obs, F.count_if(F.col("price").isNull() | F.col("freight_value").isNull()).alias("bad")
+        )
+        merged = keyed_upsert(self.store.read("fact_orders"), delta, ["fact_key"])
+        path = self.store.stage("fact_orders", merged)
+        bad = int(obs.get["bad"])
+        if bad:
+            raise LoadFailed(f"{bad} fact rows with a null price or freight value; nothing published")
+        self.step("fact_commit")
+        self.store.commit({"fact_orders": path})
 
     def run(self) -> RunResult:
+        try:
+            return self._run()
+        finally:
+            self.release()
+
+    def _run(self) -> RunResult:
         init_star(self.store)
         mark = load_watermark(self.store)
         build = StarBuild(self.raw, mark)
-        try:
-            self.step("dimensions")
-            self.refresh_dimensions(build)
-
-            self.read_counted(build, "orders")
-            latest = build.cleaned("orders").agg(F.max("order_purchase_timestamp")).first()[0]
-            new_mark = mark
-            if self.counts["orders"][1] > 0:
-                self.read_counted(build, "items")
-                self.step("dates")
-                dates = keyed_upsert(self.store.read("dim_date"), build.dim_date, ["date_key"])
-                self.store.publish("dim_date", dates)
-
-                self.step("fact")
-                staged = self.store.stage(f"_staging/{self.run_id}/fact_delta", build.fact())
-                delta = self.spark.read.parquet(staged)
-                bad = delta.agg(
-                    F.count_if(F.col("price").isNull() | F.col("freight_value").isNull())
-                ).first()[0]
-                if bad:
-                    raise LoadFailed(f"{bad} fact rows with a null price or freight value; nothing published")
-                merged = keyed_upsert(self.store.read("fact_orders"), delta, ["fact_key"])
-                path = self.store.stage("fact_orders", merged)
-                self.step("fact_commit")
-                self.store.commit("fact_orders", path)
-                if latest is not None:
-                    new_mark = latest.strftime("%Y-%m-%d %H:%M:%S")
-                    if mark is not None and new_mark < mark:
-                        new_mark = mark
-            else:
-                self.counts["items"] = (0, 0, 0)
-
-            self.step("watermark")
-            if new_mark != mark:
-                save_watermark(self.store, new_mark)
-
-            self.step("audit")
-            rows = [(self.run_ts, s, *self.counts[s]) for s in AUDIT_SOURCES]
-            self.store.append(AUDIT_TABLE, self.spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1))
-            return RunResult(self.run_id, self.run_ts, mark, new_mark, dict(self.counts))
-        finally:
-            for df in self.persisted:
-                df.unpersist()
+
+        self.step("dimensions")
+        self.refresh_dimensions(build)
+
+        self.quarantine_and_count(build, "orders")
+        new_mark = mark
+        if self.counts["orders"][1] > 0:
+            self.quarantine_and_count(build, "items")
+            self.step("dates")
+            dates = keyed_upsert(self.store.read("dim_date"), build.dim_date, ["date_key"])
+            self.store.publish("dim_date", dates)
+
+            self.step("fact")
+            self.load_fact(build)
+            if self.latest_purchase is not None:
+                new_mark = self.latest_purchase.strftime("%Y-%m-%d %H:%M:%S")
+                if mark is not None and new_mark < mark:
+                    new_mark = mark
+        else:
+            self.counts["items"] = (0, 0, 0)
+
+        self.step("watermark")
+        if new_mark != mark:
+            save_watermark(self.store, new_mark)
+
+        self.step("audit")
+        rows = [(self.run_ts, s, *self.counts[s]) for s in AUDIT_SOURCES]
+        self.store.append(AUDIT_TABLE, self.spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1))
+        return RunResult(self.run_id, self.run_ts, mark, new_mark, dict(self.counts))
 
 
 def run_load(
@@ -206,6 +237,5 @@ def refresh_dimensions(raw: RawSources, store: TableStore) -> dict[str, tuple[in
     try:
         r.refresh_dimensions(StarBuild(raw, None))
     finally:
-        for df in r.persisted:
-            df.unpersist()
+        r.release()
     return r.counts

@@ -34,7 +34,7 @@ EXAMPLE_MARK = "2023-01-01 00:00:00"
 
 
 def _store(spark: SparkSession, purpose: str) -> TableStore:
-    return TableStore(spark, new_workspace(spark, purpose))
+    return TableStore(spark, new_workspace(spark, purpose), new=True)
 
 
 def _full_load(spark: SparkSession, source_dir: str, purpose: str) -> TableStore:
@@ -132,7 +132,7 @@ def stored_seller_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
 def stored_date_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """dim_date upserted from every accepted order's purchase date."""
     store = _store(spark, "dim-date")
-    store.create_if_absent("dim_date", dim_schema("dim_date"))
+    store.create_if_absent({"dim_date": dim_schema("dim_date")})
     merged = keyed_upsert(store.read("dim_date"), StarBuild(RawSources(spark, source_dir)).dim_date, ["date_key"])
     store.publish("dim_date", merged)
     return store.read("dim_date")

@@ -1,12 +1,16 @@
 """A folder of star tables, each published all or nothing.
 
 Plain Parquet cannot be overwritten while it is read, and an overwrite that
-fails half-way loses the table. So every publish writes a complete new version
-folder and only then appends a one-line commit record naming it. Readers take
-the latest committed version; a version without a commit record (a stopped or
-failed write) is never read. Append-only logs (quarantine, audit) are written
-as new files per run. Everything goes through Spark readers and writers, so the
-root can be any shared file system the cluster reaches.
+fails half-way loses the table. So a publish writes a complete new version
+folder and only then appends a commit record naming it; one record can publish
+several tables at once. Readers take the latest committed version of a table;
+a version without a commit record (a stopped or failed write) is never read.
+Append-only logs (quarantine, audit) are written as new files per run.
+
+Everything goes through Spark readers and writers, so the root can be any
+shared file system the cluster reaches. The store assumes one writer at a
+time: it reads the commit log once and then keeps the current versions in
+memory, updating them as it commits.
 """
 
 from __future__ import annotations
@@ -18,43 +22,78 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_COMMIT_SCHEMA = "version string, seq long, committed_at string"
+_COMMIT_SCHEMA = "seq long, tbl string, version string, schema string, committed_at string"
+# Version name of a table created empty: its rows are none, its schema is in the record.
+EMPTY = "empty"
 
 
 class TableStore:
     """Versioned tables and append-only logs under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, new: bool = False):
+        """`new` says the root was just made for this store, so it has no commits yet."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self._heads: dict[str, tuple[str, str | None]] | None = {} if new else None
+        self._seq = 0
+
+    # ---- commit log --------------------------------------------------------
+    @property
+    def _log(self) -> str:
+        return f"{self.root}/_commits"
+
+    def _load_heads(self) -> dict[str, tuple[str, str | None]]:
+        if self._heads is None:
+            heads: dict[str, tuple[str, str | None]] = {}
+            try:
+                log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._log)
+                rows = log.groupBy("tbl").agg(
+                    F.max_by(F.struct("version", "schema"), "seq").alias("h"), F.max("seq").alias("s")
+                ).collect()
+            except AnalysisException:
+                rows = []
+            for r in rows:
+                heads[r["tbl"]] = (r["h"]["version"], r["h"]["schema"])
+                self._seq = max(self._seq, int(r["s"]))
+            self._heads = heads
+        return self._heads
+
+    def refresh(self) -> None:
+        """Forget the cached versions; the next access re-reads the commit log."""
+        self._heads = None
+
+    def commit(self, versions: dict[str, str], schemas: dict[str, str] | None = None) -> None:
+        """Make staged versions current, all in one record (one small append)."""
+        heads = self._load_heads()
+        self._seq += 1
+        now = dt.datetime.now(dt.UTC).isoformat()
+        schemas = schemas or {}
+        rows = [
+            (self._seq, name, path.rstrip("/").rsplit("/", 1)[-1], schemas.get(name), now)
+            for name, path in versions.items()
+        ]
+        self.spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self._log)
+        for _, name, version, schema, _ in rows:
+            heads[name] = (version, schema)
 
     # ---- versioned tables --------------------------------------------------
-    def _commits(self, name: str) -> str:
-        return f"{self.root}/{name}/_commits"
-
-    def _head(self, name: str) -> tuple[str, int] | None:
-        try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._commits(name))
-            row = log.agg(F.max_by("version", "seq").alias("v"), F.max("seq").alias("s")).first()
-        except AnalysisException:
-            return None
-        if row is None or row["v"] is None:
-            return None
-        return row["v"], int(row["s"])
-
     def exists(self, name: str) -> bool:
-        return self._head(name) is not None
+        return name in self._load_heads()
 
     def version_path(self, name: str) -> str | None:
-        head = self._head(name)
-        return None if head is None else f"{self.root}/{name}/{head[0]}"
+        head = self._load_heads().get(name)
+        if head is None or head[0] == EMPTY:
+            return None
+        return f"{self.root}/{name}/{head[0]}"
 
     def read(self, name: str, fmt: str = "parquet") -> DataFrame | None:
         """The latest committed version of a table, or None if never published."""
-        path = self.version_path(name)
-        if path is None:
+        head = self._load_heads().get(name)
+        if head is None:
             return None
-        return self.spark.read.format(fmt).load(path)
+        if head[0] == EMPTY:
+            return self.spark.createDataFrame([], head[1])
+        return self.spark.read.format(fmt).load(f"{self.root}/{name}/{head[0]}")
 
     def stage(self, name: str, df: DataFrame, fmt: str = "parquet") -> str:
         """Write a new, uncommitted version of a table; return its path."""
@@ -63,25 +102,17 @@ class TableStore:
         df.write.mode("errorifexists").format(fmt).save(path)
         return path
 
-    def commit(self, name: str, path: str) -> None:
-        """Make a staged version the current one (one small append)."""
-        head = self._head(name)
-        seq = 1 if head is None else head[1] + 1
-        version = path.rstrip("/").rsplit("/", 1)[-1]
-        record = self.spark.createDataFrame(
-            [(version, seq, dt.datetime.now(dt.UTC).isoformat())], _COMMIT_SCHEMA
-        )
-        record.coalesce(1).write.mode("append").json(self._commits(name))
-
     def publish(self, name: str, df: DataFrame, fmt: str = "parquet") -> str:
         """Write `df` as the new version of a table, all or nothing."""
         path = self.stage(name, df, fmt)
-        self.commit(name, path)
+        self.commit({name: path})
         return path
 
-    def create_if_absent(self, name: str, schema: str) -> None:
-        if not self.exists(name):
-            self.publish(name, self.spark.createDataFrame([], schema))
+    def create_if_absent(self, schemas: dict[str, str]) -> None:
+        """Create empty tables (name -> DDL schema) that do not exist, in one commit."""
+        missing = {n: s for n, s in schemas.items() if not self.exists(n)}
+        if missing:
+            self.commit({n: EMPTY for n in missing}, schemas=missing)
 
     # ---- append-only logs --------------------------------------------------
     def log_path(self, name: str) -> str:
