@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -140,17 +141,28 @@ class _Run:
         if source == "orders":
             self.latest_purchase = m.get("latest")
 
-    def refresh_dimensions(self, build: StarBuild) -> None:
-        """Quarantine, clean and upsert the three dimensions; publish them together."""
-        staged = {}
-        for source in DIMENSION_SOURCES:
-            self.quarantine_and_count(build, source)
-            table, key = DIMENSION_OF_SOURCE[source]
-            merged = keyed_upsert(
-                self.store.read(table), build.dimension(source, lineage=True), [key], order_col=LINEAGE
-            )
-            staged[table] = self.store.stage(table, merged)
-        self.store.commit(staged)
+    def stage_dimension(self, build: StarBuild, source: str) -> tuple[str, str]:
+        """Quarantine one dimension source and stage its upserted table."""
+        self.quarantine_and_count(build, source)
+        table, key = DIMENSION_OF_SOURCE[source]
+        merged = keyed_upsert(self.store.read(table), build.dimension(source, lineage=True), [key], order_col=LINEAGE)
+        return table, self.store.stage(table, merged)
+
+    def refresh_dimensions(self, build: StarBuild, with_orders: bool = False) -> None:
+        """Quarantine, clean and upsert the three dimensions; publish them together.
+
+        The three sources (and, with `with_orders`, the order quarantine) are
+        independent Spark jobs, submitted concurrently so small sources do not
+        leave the cluster idle.
+        """
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            staged = [pool.submit(self.stage_dimension, build, s) for s in DIMENSION_SOURCES]
+            if with_orders:
+                orders = pool.submit(self.quarantine_and_count, build, "orders")
+            tables = dict(f.result() for f in staged)
+            if with_orders:
+                orders.result()
+        self.store.commit(tables)
 
     def load_fact(self, build: StarBuild) -> None:
         """Upsert this run's fact rows; refuse to publish null prices or freight."""
@@ -178,15 +190,21 @@ class _Run:
         build = StarBuild(self.raw, mark)
 
         self.step("dimensions")
-        self.refresh_dimensions(build)
+        self.refresh_dimensions(build, with_orders=True)
 
-        self.quarantine_and_count(build, "orders")
         new_mark = mark
         if self.counts["orders"][1] > 0:
-            self.quarantine_and_count(build, "items")
+            with ThreadPoolExecutor(max_workers=2) as pool:
+                items = pool.submit(self.quarantine_and_count, build, "items")
+                dates = pool.submit(
+                    lambda: self.store.stage(
+                        "dim_date", keyed_upsert(self.store.read("dim_date"), build.dim_date, ["date_key"])
+                    )
+                )
+                items.result()
+                dates_path = dates.result()
             self.step("dates")
-            dates = keyed_upsert(self.store.read("dim_date"), build.dim_date, ["date_key"])
-            self.store.publish("dim_date", dates)
+            self.store.commit({"dim_date": dates_path})
 
             self.step("fact")
             self.load_fact(build)

@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.text import strip
 from starmart.functions.times import parse_timestamp, strictly_after
 from starmart.operators.clean import clean
 from starmart.operators.dimensions import (
@@ -130,8 +131,24 @@ class StarBuild:
     def dim_date(self) -> DataFrame:
         return dim_date_from_dates(self.cleaned("orders").select(F.to_date("order_purchase_timestamp").alias("date")))
 
+    def fact_items(self) -> DataFrame:
+        """Cleaned, accepted items that can belong to an accepted order.
+
+        When this run has already matched items to its orders (and counted and
+        quarantined them), those rows are used. Otherwise the match is left to
+        the fact's join with the orders: an item matches only when its raw
+        order id equals a trimmed accepted id, which requires that the raw id
+        carries no outer white space, so padded ids are dropped here and the
+        semi join (a second pass over the orders) is not needed.
+        """
+        if "items" in self._cache:
+            return self.cleaned("items")
+        items = self.source("items")
+        unpadded = items.filter(F.col("order_id") == strip("order_id"))
+        return clean(accepted(validate(unpadded, "items")), "items")
+
     def fact(self, default_date_key: int | None = None) -> DataFrame:
-        return build_fact(self.cleaned("orders"), self.cleaned("items"), default_date_key=default_date_key)
+        return build_fact(self.cleaned("orders"), self.fact_items(), default_date_key=default_date_key)
 
     def tables(self) -> dict[str, DataFrame]:
         return {

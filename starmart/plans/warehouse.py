@@ -7,26 +7,79 @@ several tables at once. Readers take the latest committed version of a table;
 a version without a commit record (a stopped or failed write) is never read.
 Append-only logs (quarantine, audit) are written as new files per run.
 
-Everything goes through Spark readers and writers, so the root can be any
-shared file system the cluster reaches. The store assumes one writer at a
-time: it reads the commit log once and then keeps the current versions in
-memory, updating them as it commits.
+Tables are written and read by Spark; the commit records are small files
+written through the cluster's Hadoop file system. So the root can be any shared
+file system the cluster reaches. The store assumes one writer at a time: it
+reads the commit log once and then keeps the current versions in memory,
+updating them as it commits.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-_COMMIT_SCHEMA = "seq long, tbl string, version string, schema string, committed_at string"
 # Version name of a table created empty: its rows are none, its schema is in the record.
 EMPTY = "empty"
 
 
+class Files:
+    """Small-file access through the cluster's Hadoop file system.
+
+    Used only for the store's metadata (commit records, the watermark): writing
+    them with a Spark job would cost a job per record. Files are written under a
+    temporary name and renamed into place, so readers never see half a file.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._jvm = spark._jvm
+        self._conf = spark._jsc.hadoopConfiguration()
+
+    def _fs(self, path: str):
+        p = self._jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self._conf), p
+
+    def exists(self, path: str) -> bool:
+        fs, p = self._fs(path)
+        return bool(fs.exists(p))
+
+    def write_text(self, path: str, text: str) -> None:
+        fs, p = self._fs(path)
+        tmp = self._jvm.org.apache.hadoop.fs.Path(p.getParent(), f"_tmp-{uuid.uuid4().hex}")
+        out = fs.create(tmp, False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+        if not fs.rename(tmp, p):
+            fs.delete(tmp, False)
+            raise OSError(f"could not publish {path}")
+
+    def read_text(self, path: str) -> str:
+        fs, p = self._fs(path)
+        stream = fs.open(p)
+        try:
+            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+            return "\n".join(lines)
+        finally:
+            stream.close()
+
+    def list_names(self, path: str) -> list[str]:
+        fs, p = self._fs(path)
+        if not fs.exists(p):
+            return []
+        return sorted(str(st.getPath().getName()) for st in fs.listStatus(p))
+
+
 class TableStore:
     """Versioned tables and append-only logs under one root folder."""
 
@@ -34,6 +87,7 @@ class TableStore:
         """`new` says the root was just made for this store, so it has no commits yet."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.files = Files(spark)
         self._heads: dict[str, tuple[str, str | None]] | None = {} if new else None
         self._seq = 0
 
@@ -43,18 +97,19 @@ class TableStore:
         return f"{self.root}/_commits"
 
     def _load_heads(self) -> dict[str, tuple[str, str | None]]:
+        """Current version per table: the last record naming it wins."""
         if self._heads is None:
             heads: dict[str, tuple[str, str | None]] = {}
-            try:
-                log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._log)
-                rows = log.groupBy("tbl").agg(
-                    F.max_by(F.struct("version", "schema"), "seq").alias("h"), F.max("seq").alias("s")
-                ).collect()
-            except AnalysisException:
-                rows = []
-            for r in rows:
-                heads[r["tbl"]] = (r["h"]["version"], r["h"]["schema"])
-                self._seq = max(self._seq, int(r["s"]))
+            for name in self.files.list_names(self._log):
+                if not name.endswith(".json"):
+                    continue
+                try:
+                    records = [json.loads(x) for x in self.files.read_text(f"{self._log}/{name}").splitlines() if x]
+                except ValueError:
+                    continue
+                for r in records:
+                    heads[r["table"]] = (r["version"], r.get("schema"))
+                    self._seq = max(self._seq, int(r["seq"]))
             self._heads = heads
         return self._heads
 
@@ -63,18 +118,25 @@ class TableStore:
         self._heads = None
 
     def commit(self, versions: dict[str, str], schemas: dict[str, str] | None = None) -> None:
-        """Make staged versions current, all in one record (one small append)."""
+        """Make staged versions current, all in one record."""
         heads = self._load_heads()
         self._seq += 1
         now = dt.datetime.now(dt.UTC).isoformat()
         schemas = schemas or {}
-        rows = [
-            (self._seq, name, path.rstrip("/").rsplit("/", 1)[-1], schemas.get(name), now)
+        records = [
+            {
+                "seq": self._seq,
+                "table": name,
+                "version": path.rstrip("/").rsplit("/", 1)[-1],
+                "schema": schemas.get(name),
+                "committed_at": now,
+            }
             for name, path in versions.items()
         ]
-        self.spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self._log)
-        for _, name, version, schema, _ in rows:
-            heads[name] = (version, schema)
+        text = "\n".join(json.dumps(r) for r in records) + "\n"
+        self.files.write_text(f"{self._log}/{self._seq:020d}.json", text)
+        for r in records:
+            heads[r["table"]] = (r["version"], r["schema"])
 
     # ---- versioned tables --------------------------------------------------
     def exists(self, name: str) -> bool:
@@ -127,6 +189,8 @@ class TableStore:
         df.write.mode("errorifexists").parquet(f"{self.log_path(name)}/run={run_id}")
 
     def read_log(self, name: str) -> DataFrame | None:
+        if not self.files.exists(self.log_path(name)):
+            return None
         try:
             return self.spark.read.parquet(self.log_path(name))
         except AnalysisException:

@@ -1,13 +1,16 @@
 """The load watermark: one saved purchase time, yyyy-MM-dd HH:mm:ss.
 
-Saved as a one-row JSON table in the table store, so a save is all or nothing.
-A missing, unreadable or empty state loads as None, which means a full load.
+Each save is a new one-line JSON file in the table store, written under a
+temporary name and renamed into place, so a save is all or nothing. A missing,
+unreadable or empty state loads as None, which means a full load.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import logging
+import uuid
 
 from pyspark.sql import functions as F
 
@@ -29,21 +32,32 @@ def _valid(value: str | None) -> str | None:
         return None
 
 
+def _state_dir(store: TableStore) -> str:
+    return f"{store.root}/{WATERMARK_TABLE}"
+
+
 def load_watermark(store: TableStore) -> str | None:
-    """The saved mark, or None when absent, corrupt or empty."""
+    """The saved mark, or None when absent, corrupt or empty.
+
+    Each save is a new file named by its save time; the latest file is the state.
+    """
+    folder = _state_dir(store)
     try:
-        df = store.read(WATERMARK_TABLE, fmt="json")
-        if df is None or "last_processed_timestamp" not in df.columns:
+        names = [n for n in store.files.list_names(folder) if n.endswith(".json")]
+        if not names:
             return None
-        row = df.select("last_processed_timestamp").first()
+        value = json.loads(store.files.read_text(f"{folder}/{names[-1]}")).get("last_processed_timestamp")
     except Exception as exc:
         log.warning("watermark state unreadable, treating as a full load: %s", exc)
         return None
-    return _valid(row[0]) if row is not None else None
+    return _valid(value)
 
 
 def save_watermark(store: TableStore, mark: str | dt.datetime | None) -> None:
-    """Save the mark, truncated to seconds; saving None changes nothing."""
+    """Save the mark, truncated to seconds, as a new state file.
+
+    Saving None changes nothing.
+    """
     if mark is None:
         return
     if isinstance(mark, dt.datetime):
@@ -51,8 +65,8 @@ def save_watermark(store: TableStore, mark: str | dt.datetime | None) -> None:
     value = _valid(mark)
     if value is None:
         raise ValueError(f"not a {TIMESTAMP_TEXT} watermark: {mark!r}")
-    df = store.spark.createDataFrame([(value,)], "last_processed_timestamp string")
-    store.publish(WATERMARK_TABLE, df.coalesce(1), fmt="json")
+    name = f"{dt.datetime.now(dt.UTC):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}.json"
+    store.files.write_text(f"{_state_dir(store)}/{name}", json.dumps({"last_processed_timestamp": value}) + "\n")
 
 
 def watermark_frame(store: TableStore):

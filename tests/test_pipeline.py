@@ -105,12 +105,12 @@ def test_watermark_state_round_trip_and_corruption(spark, workdir):
     assert load_watermark(store) is None
     save_watermark(store, "2020-01-02 03:04:05")
     assert load_watermark(TableStore(spark, workdir)) == "2020-01-02 03:04:05"
-    # made up for the test: a state file with garbage in place of the mark
-    garbage = spark.createDataFrame([("not a time",)], "last_processed_timestamp string")
-    store.publish("watermark", garbage, fmt="json")
+    # made up for the test: a newer state file with garbage in place of the mark
+    with open(f"{workdir}/watermark/99999999999999999999-x.json", "w") as fh:
+        fh.write("{not json")
     assert load_watermark(TableStore(spark, workdir)) is None
-    empty = spark.createDataFrame([("",)], "last_processed_timestamp string")
-    store.publish("watermark", empty, fmt="json")
+    with open(f"{workdir}/watermark/99999999999999999999-y.json", "w") as fh:
+        fh.write('{"last_processed_timestamp": ""}')
     assert load_watermark(TableStore(spark, workdir)) is None
 
 
