@@ -38,14 +38,15 @@ def subsecond_digits(c: str | Column) -> Column:
 
 
 def strictly_after(c: str | Column, mark: Column) -> Column:
-    """True when the raw time parses and is strictly later than a whole-second mark.
+    """True when the raw time is strictly later than a whole-second mark.
 
-    The comparison is at full precision: 10:00:00.5 is after a mark of 10:00:00.
-    A null mark keeps every parseable value.
+    The comparison is at full precision: 10:00:00.5 is after a mark of
+    10:00:00. Unparseable and missing times are never after a mark. A null mark
+    (no saved state: a full load) keeps every row, parseable or not.
     """
     ts = parse_timestamp(c)
     later = (ts > mark) | ((ts == mark) & (subsecond_digits(c) > F.lit("000000000")))
-    return ts.isNotNull() & (mark.isNull() | F.coalesce(later, F.lit(False)))
+    return mark.isNull() | (ts.isNotNull() & F.coalesce(later, F.lit(False)))
 
 
 def date_key(ts: str | Column) -> Column:

@@ -67,9 +67,62 @@ class RunResult:
     counts: dict[str, tuple[int, int, int]] = field(default_factory=dict)
 
 
+# The fact is kept as one folder per purchase month ("none" without a purchase
+# time), so an incremental run rewrites only the months it touches.
+FACT_PARTITION = "purchase_month"
+
+
 def init_star(store: TableStore) -> None:
     """Create the five star tables, empty, where they do not exist yet."""
-    store.create_if_absent(STAR_TABLES)
+    store.create_if_absent(STAR_TABLES, partitioned={"fact_orders"})
+
+
+def purchase_month(ts: str = "order_purchase_timestamp") -> F.Column:
+    return F.coalesce(F.date_format(F.col(ts), "yyyy-MM"), F.lit("none"))
+
+
+def _month_of_file() -> F.Column:
+    return F.regexp_extract(F.col("_metadata.file_path"), f"{FACT_PARTITION}=([^/]+)/", 1)
+
+
+def upsert_fact(store: TableStore, delta: DataFrame, run_id: str, before_commit=None) -> None:
+    """Upsert fact rows by fact_key, rewriting only the purchase months involved.
+
+    The delta is staged first (one write, which also counts null prices and
+    freight values; any such row fails the load before anything is
+    published). The months to rewrite are the delta's months plus the months
+    that now hold any of its keys, since a re-sent order can move to another
+    month; finding them scans only the fact_key column. Rows of those months
+    whose key is not in the delta are kept, and the months are written anew;
+    every other month keeps its folder. Only the month lists (bounded by the
+    calendar) come back to the driver.
+    """
+    spark = store.spark
+    obs = Observation(f"fact-{run_id}")
+    staged_path = f"{store.root}/_staging/{run_id}/fact_delta"
+    delta.withColumn(FACT_PARTITION, purchase_month()).observe(
+        obs, F.count_if(F.col("price").isNull() | F.col("freight_value").isNull()).alias("bad")
+    ).write.mode("errorifexists").parquet(staged_path)
+    bad = int(obs.get["bad"])
+    if bad:
+        raise LoadFailed(f"{bad} fact rows with a null price or freight value; nothing published")
+    staged = spark.read.parquet(staged_path)
+    keys = staged.select("fact_key")
+    affected = {r[0] for r in staged.select(FACT_PARTITION).distinct().collect()}
+    if store.partitions("fact_orders"):
+        current = store.read("fact_orders").select("fact_key", _month_of_file().alias(FACT_PARTITION))
+        affected |= {
+            r[0] for r in current.join(keys, "fact_key", "left_semi").select(FACT_PARTITION).distinct().collect()
+        }
+    old = store.read_partitions("fact_orders", affected)
+    merged = staged
+    if old is not None:
+        kept = old.withColumn(FACT_PARTITION, _month_of_file()).join(keys, "fact_key", "left_anti")
+        merged = kept.unionByName(staged)
+    new_parts = store.stage_partitions("fact_orders", merged, FACT_PARTITION)
+    if before_commit is not None:
+        before_commit()
+    store.commit_partitions("fact_orders", new_parts, affected, FACT_SCHEMA)
 
 
 def read_star(store: TableStore) -> dict[str, DataFrame]:
@@ -166,17 +219,7 @@ class _Run:
 
     def load_fact(self, build: StarBuild) -> None:
         """Upsert this run's fact rows; refuse to publish null prices or freight."""
-        obs = Observation(f"fact-{self.run_id}")
-        delta = build.fact().observe(
-            obs, F.count_if(F.col("price").isNull() | F.col("freight_value").isNull()).alias("bad")
-        )
-        merged = keyed_upsert(self.store.read("fact_orders"), delta, ["fact_key"])
-        path = self.store.stage("fact_orders", merged)
-        bad = int(obs.get["bad"])
-        if bad:
-            raise LoadFailed(f"{bad} fact rows with a null price or freight value; nothing published")
-        self.step("fact_commit")
-        self.store.commit({"fact_orders": path})
+        upsert_fact(self.store, build.fact(), self.run_id, before_commit=lambda: self.step("fact_commit"))
 
     def run(self) -> RunResult:
         try:

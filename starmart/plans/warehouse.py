@@ -88,7 +88,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.files = Files(spark)
-        self._heads: dict[str, tuple[str, str | None]] | None = {} if new else None
+        self._heads: dict[str, dict] | None = {} if new else None
         self._seq = 0
 
     # ---- commit log --------------------------------------------------------
@@ -96,10 +96,10 @@ class TableStore:
     def _log(self) -> str:
         return f"{self.root}/_commits"
 
-    def _load_heads(self) -> dict[str, tuple[str, str | None]]:
+    def _load_heads(self) -> dict[str, dict]:
         """Current version per table: the last record naming it wins."""
         if self._heads is None:
-            heads: dict[str, tuple[str, str | None]] = {}
+            heads: dict[str, dict] = {}
             for name in self.files.list_names(self._log):
                 if not name.endswith(".json"):
                     continue
@@ -108,7 +108,7 @@ class TableStore:
                 except ValueError:
                     continue
                 for r in records:
-                    heads[r["table"]] = (r["version"], r.get("schema"))
+                    heads[r["table"]] = r
                     self._seq = max(self._seq, int(r["seq"]))
             self._heads = heads
         return self._heads
@@ -117,26 +117,26 @@ class TableStore:
         """Forget the cached versions; the next access re-reads the commit log."""
         self._heads = None
 
-    def commit(self, versions: dict[str, str], schemas: dict[str, str] | None = None) -> None:
-        """Make staged versions current, all in one record."""
+    def _append_records(self, records: list[dict]) -> None:
         heads = self._load_heads()
         self._seq += 1
         now = dt.datetime.now(dt.UTC).isoformat()
-        schemas = schemas or {}
-        records = [
-            {
-                "seq": self._seq,
-                "table": name,
-                "version": path.rstrip("/").rsplit("/", 1)[-1],
-                "schema": schemas.get(name),
-                "committed_at": now,
-            }
-            for name, path in versions.items()
-        ]
+        for r in records:
+            r.update(seq=self._seq, committed_at=now)
         text = "\n".join(json.dumps(r) for r in records) + "\n"
         self.files.write_text(f"{self._log}/{self._seq:020d}.json", text)
         for r in records:
-            heads[r["table"]] = (r["version"], r["schema"])
+            heads[r["table"]] = r
+
+    def commit(self, versions: dict[str, str], schemas: dict[str, str] | None = None) -> None:
+        """Make staged versions current, all in one record."""
+        schemas = schemas or {}
+        self._append_records(
+            [
+                {"table": name, "version": path.rstrip("/").rsplit("/", 1)[-1], "schema": schemas.get(name)}
+                for name, path in versions.items()
+            ]
+        )
 
     # ---- versioned tables --------------------------------------------------
     def exists(self, name: str) -> bool:
@@ -144,18 +144,65 @@ class TableStore:
 
     def version_path(self, name: str) -> str | None:
         head = self._load_heads().get(name)
-        if head is None or head[0] == EMPTY:
+        if head is None or head["version"] == EMPTY or head.get("parts") is not None:
             return None
-        return f"{self.root}/{name}/{head[0]}"
+        return f"{self.root}/{name}/{head['version']}"
 
     def read(self, name: str, fmt: str = "parquet") -> DataFrame | None:
         """The latest committed version of a table, or None if never published."""
         head = self._load_heads().get(name)
         if head is None:
             return None
-        if head[0] == EMPTY:
-            return self.spark.createDataFrame([], head[1])
-        return self.spark.read.format(fmt).load(f"{self.root}/{name}/{head[0]}")
+        parts = head.get("parts")
+        if parts is not None:
+            if not parts:
+                return self.spark.createDataFrame([], head["schema"])
+            paths = [f"{self.root}/{name}/{p}" for p in sorted(parts.values())]
+            return self.spark.read.schema(head["schema"]).parquet(*paths)
+        if head["version"] == EMPTY:
+            return self.spark.createDataFrame([], head["schema"])
+        return self.spark.read.format(fmt).load(f"{self.root}/{name}/{head['version']}")
+
+    # ---- tables kept as partitions -----------------------------------------
+    def partitions(self, name: str) -> dict[str, str]:
+        """Partition value -> folder (relative to the table) of a partitioned table."""
+        head = self._load_heads().get(name)
+        return dict(head.get("parts") or {}) if head else {}
+
+    def read_partitions(self, name: str, values) -> DataFrame | None:
+        """Only the named partitions of a partitioned table (None if none exist)."""
+        head = self._load_heads().get(name)
+        parts = self.partitions(name)
+        paths = [f"{self.root}/{name}/{parts[v]}" for v in sorted(values) if v in parts]
+        if not paths:
+            return None
+        return self.spark.read.schema(head["schema"]).parquet(*paths)
+
+    def stage_partitions(self, name: str, df: DataFrame, by: str) -> dict[str, str]:
+        """Write `df` partitioned by one column into a new folder; return its partitions.
+
+        The partition column is left out of the files (it is in the folder
+        name), so the table's rows keep their own columns.
+        """
+        version = f"v{dt.datetime.now(dt.UTC):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/{name}/{version}"
+        df.write.mode("errorifexists").partitionBy(by).parquet(path)
+        prefix = f"{by}="
+        return {
+            n[len(prefix):]: f"{version}/{n}" for n in self.files.list_names(path) if n.startswith(prefix)
+        }
+
+    def commit_partitions(self, name: str, new_parts: dict[str, str], replaced, schema: str) -> None:
+        """Replace some partitions of a table in one commit; the others stay as they are.
+
+        `replaced` names every partition the new folders supersede, including
+        ones that end up with no rows.
+        """
+        parts = self.partitions(name)
+        for v in replaced:
+            parts.pop(v, None)
+        parts.update(new_parts)
+        self._append_records([{"table": name, "version": f"parts-{self._seq + 1}", "parts": parts, "schema": schema}])
 
     def stage(self, name: str, df: DataFrame, fmt: str = "parquet") -> str:
         """Write a new, uncommitted version of a table; return its path."""
@@ -170,11 +217,19 @@ class TableStore:
         self.commit({name: path})
         return path
 
-    def create_if_absent(self, schemas: dict[str, str]) -> None:
-        """Create empty tables (name -> DDL schema) that do not exist, in one commit."""
+    def create_if_absent(self, schemas: dict[str, str], partitioned=()) -> None:
+        """Create empty tables (name -> DDL schema) that do not exist, in one commit.
+
+        Tables named in `partitioned` are created as partitioned tables.
+        """
         missing = {n: s for n, s in schemas.items() if not self.exists(n)}
         if missing:
-            self.commit({n: EMPTY for n in missing}, schemas=missing)
+            self._append_records(
+                [
+                    {"table": n, "version": EMPTY, "schema": sc, **({"parts": {}} if n in partitioned else {})}
+                    for n, sc in missing.items()
+                ]
+            )
 
     # ---- append-only logs --------------------------------------------------
     def log_path(self, name: str) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,13 +37,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, from `spark.checkpoint.dir`.
 
     Tables, state and checkpoints of a job live under it, never on a machine's
-    local disk. Raises when the setting is absent.
+    local disk. A session on a local master without the setting gets a fresh
+    temporary folder (there every task runs on this machine); on a cluster the
+    setting is required.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        d = tempfile.mkdtemp(prefix="starmart-")
+        spark.conf.set("spark.checkpoint.dir", d)
+        spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
 
 

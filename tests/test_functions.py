@@ -104,7 +104,7 @@ def test_strictly_after_compares_at_full_precision(spark):
     )
     assert got == [False, True, False, False, False, False]
     no_mark = F.lit(None).cast("timestamp_ntz")
-    assert one_col(spark, ["bad", None, "2020-01-01"], lambda c: strictly_after(c, no_mark)) == [False, False, True]
+    assert one_col(spark, ["bad", None, "2020-01-01"], lambda c: strictly_after(c, no_mark)) == [True, True, True]
 
 
 def test_date_key_and_delivery_days(spark):

@@ -13,7 +13,7 @@ from starmart.plans.warehouse import TableStore
 def replay(spark, root):
     import tempfile
 
-    source = f"{root}/sf0.001"
+    source = f"{root}/sf0.01"
     store = TableStore(spark, tempfile.mkdtemp(prefix="replay-"), new=True)
     results = replay_extracts(spark, source, store)
     return source, store, results, IncrementalHistory.of(spark, source)
