@@ -46,8 +46,14 @@ def active_items(raw_items: DataFrame, cleaned_orders: DataFrame) -> DataFrame:
 
 
 def dropped_items(raw_items: DataFrame, cleaned_orders: DataFrame) -> DataFrame:
-    """Item rows that match no accepted order (the complement of `active_items`)."""
-    return raw_items.join(order_ids(cleaned_orders), "order_id", "left_anti")
+    """Item rows that match no accepted order (the complement of `active_items`).
+
+    Rows without an order id cannot match and bypass the join: in a shuffle
+    they would all hash to one partition, however many there are.
+    """
+    keyed = raw_items.filter(F.col("order_id").isNotNull())
+    unmatched = keyed.join(order_ids(cleaned_orders), "order_id", "left_anti")
+    return unmatched.unionByName(raw_items.filter(F.col("order_id").isNull()))
 
 
 def build_fact(
@@ -66,16 +72,12 @@ def build_fact(
     those whose raw order id carries no outer white space (as `active_items`
     guarantees), since the join compares cleaned ids.
     """
-    orders = latest_by_key(cleaned_orders, ["order_id"]).select(
-        "order_id",
-        "customer_id",
-        "order_status",
-        "order_purchase_timestamp",
-        "order_delivered_customer_date",
-    )
-    items = latest_by_key(cleaned_items, ["order_id", "order_item_id"]).select(
-        "order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"
-    )
+    # Only the columns the fact keeps go into the dedup, so the scans read and
+    # the shuffles move nothing else.
+    order_cols = ["order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_delivered_customer_date"]
+    item_cols = ["order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"]
+    orders = latest_by_key(cleaned_orders.select(*order_cols, "row_seq"), ["order_id"]).select(*order_cols)
+    items = latest_by_key(cleaned_items.select(*item_cols, "row_seq"), ["order_id", "order_item_id"]).select(*item_cols)
     j = items.join(orders, "order_id", "inner")
     dk = date_key("order_purchase_timestamp").cast("int")
     if default_date_key is not None:
@@ -107,7 +109,6 @@ def delivered(fact: DataFrame, require_delivery_time: bool = True) -> DataFrame:
 
 def orders_without_facts(cleaned_orders: DataFrame, fact: DataFrame) -> DataFrame:
     """Latest version of each accepted order that has no fact row."""
-    latest = latest_by_key(cleaned_orders, ["order_id"])
-    return latest.join(fact.select("order_id"), "order_id", "left_anti").select(
-        "order_id", "order_status", "order_purchase_timestamp"
-    )
+    cols = ["order_id", "order_status", "order_purchase_timestamp"]
+    latest = latest_by_key(cleaned_orders.select(*cols, "row_seq"), ["order_id"])
+    return latest.join(fact.select("order_id"), "order_id", "left_anti").select(*cols)
