@@ -90,7 +90,7 @@ def upsert_fact(store: TableStore, delta: DataFrame, run_id: str, before_commit=
 
     The delta is staged first (one write, which also counts null prices and
     freight values; any such row fails the load before anything is
-    published). The months to rewrite are the delta's months plus the months
+    published); into an empty fact it is written directly. The months to rewrite are the delta's months plus the months
     that now hold any of its keys, since a re-sent order can move to another
     month; finding them scans only the fact_key column. Rows of those months
     whose key is not in the delta are kept, and the months are written anew;
@@ -99,10 +99,21 @@ def upsert_fact(store: TableStore, delta: DataFrame, run_id: str, before_commit=
     """
     spark = store.spark
     obs = Observation(f"fact-{run_id}")
-    staged_path = f"{store.root}/_staging/{run_id}/fact_delta"
-    delta.withColumn(FACT_PARTITION, purchase_month()).observe(
+    checked = delta.withColumn(FACT_PARTITION, purchase_month()).observe(
         obs, F.count_if(F.col("price").isNull() | F.col("freight_value").isNull()).alias("bad")
-    ).write.mode("errorifexists").parquet(staged_path)
+    )
+    if not store.partitions("fact_orders"):
+        # An empty fact: the delta is the whole new table, written once.
+        new_parts = store.stage_partitions("fact_orders", checked, FACT_PARTITION)
+        bad = int(obs.get["bad"])
+        if bad:
+            raise LoadFailed(f"{bad} fact rows with a null price or freight value; nothing published")
+        if before_commit is not None:
+            before_commit()
+        store.commit_partitions("fact_orders", new_parts, (), FACT_SCHEMA)
+        return
+    staged_path = f"{store.root}/_staging/{run_id}/fact_delta"
+    checked.write.mode("errorifexists").parquet(staged_path)
     bad = int(obs.get["bad"])
     if bad:
         raise LoadFailed(f"{bad} fact rows with a null price or freight value; nothing published")
