@@ -158,8 +158,16 @@ def read_quarantine(store: TableStore, source: str) -> DataFrame | None:
 
 
 class _Run:
-    def __init__(self, raw: RawSources, store: TableStore, run_timestamp: dt.datetime | None, stop_before):
+    def __init__(
+        self,
+        raw: RawSources,
+        store: TableStore,
+        run_timestamp: dt.datetime | None,
+        stop_before,
+        persist_sources: bool = True,
+    ):
         self.raw = raw
+        self.persist_sources = persist_sources
         self.store = store
         self.spark = store.spark
         self.run_ts = (run_timestamp or dt.datetime.now()).replace(microsecond=0)
@@ -182,13 +190,16 @@ class _Run:
         """Write one source's rejected rows and count the source in the same job.
 
         The validated rows are kept (memory, then disk) for the cleaning that
-        follows; the counts are observed on them before the reject filter, so
-        the quarantine write is the only pass over the source at this step.
+        follows unless the run was asked not to; the counts are observed on them
+        before the reject filter, so the quarantine write is the only pass over
+        the source at this step.
         For orders the latest accepted purchase time is observed as well.
         """
-        tagged = build.tagged(source).persist(StorageLevel.MEMORY_AND_DISK)
-        self.persisted.append(tagged)
-        build._cache[source] = tagged
+        tagged = build.tagged(source)
+        if self.persist_sources:
+            tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+            self.persisted.append(tagged)
+            build._cache[source] = tagged
         ok = F.col(REASON).isNull()
         metrics = [
             F.count(F.lit(1)).alias("total"),
@@ -284,6 +295,7 @@ def run_load(
     store: TableStore,
     run_timestamp: dt.datetime | None = None,
     stop_before: str | None = None,
+    persist_sources: bool = True,
 ) -> RunResult:
     """Run the load once against a table store.
 
@@ -291,10 +303,16 @@ def run_load(
     the dimensions in full and load only orders purchased strictly after the
     saved mark. `stop_before` stops the run before one of `STEPS`, leaving
     whatever state a stop at that point leaves.
+
+    Each validated source feeds two to four writes (quarantine, dimension or
+    semi join, dates, fact). `persist_sources` keeps it on the executors for
+    them, trading one local write for re-reading and re-validating the source;
+    for inputs far larger than the executors' disks, turn it off and let each
+    write re-read the column-pruned Parquet instead.
     """
     if stop_before is not None and stop_before not in STEPS:
         raise ValueError(f"unknown step {stop_before!r}; one of {STEPS}")
-    return _Run(raw, store, run_timestamp, stop_before).run()
+    return _Run(raw, store, run_timestamp, stop_before, persist_sources).run()
 
 
 

@@ -123,3 +123,11 @@ def test_two_loads_split_by_time_equal_one(spark, full, workdir):
     got = star_rows(store)
     for name in ("dim_customer", "dim_product", "dim_seller"):
         assert got[name] == star[name]
+
+
+def test_load_without_persisting_sources_is_the_same(spark, full, workdir):
+    source, _, result, star = full
+    store = TableStore(spark, workdir, new=True)
+    again = run_load(RawSources(spark, source), store, persist_sources=False)
+    assert star_rows(store) == star
+    assert again.counts == result.counts and again.mark == result.mark
