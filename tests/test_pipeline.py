@@ -131,3 +131,32 @@ def test_load_without_persisting_sources_is_the_same(spark, full, workdir):
     again = run_load(RawSources(spark, source), store, persist_sources=False)
     assert star_rows(store) == star
     assert again.counts == result.counts and again.mark == result.mark
+
+
+def test_refresh_over_an_earlier_refresh_equals_one_refresh(spark, full, workdir):
+    import tempfile
+
+    from starmart.plans.pipeline import refresh_dimensions
+
+    source, _, _, _ = full
+    layered = TableStore(spark, workdir, new=True)
+    refresh_dimensions(RawSources(spark, source, max_batch=5), layered)
+    refresh_dimensions(RawSources(spark, source), layered)
+    single = TableStore(spark, tempfile.mkdtemp(prefix="single-"), new=True)
+    refresh_dimensions(RawSources(spark, source), single)
+    for table in ("dim_customer", "dim_product", "dim_seller"):
+        assert sorted(spark_rows(layered.read(table))) == sorted(spark_rows(single.read(table)))
+
+
+def test_failed_merge_leaves_the_target_unchanged(spark, workdir):
+    from starmart.operators.upsert import keyed_upsert
+
+    store = TableStore(spark, workdir, new=True)
+    target = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    store.publish("t", target)
+    delta = spark.createDataFrame([("b", 0), ("c", 3)], "k string, v int")
+    # made up for the test: a delta whose evaluation fails half-way through the write
+    broken = delta.withColumn("v", F.expr("if(k = 'c', cast(raise_error('boom') as int), v)"))
+    with pytest.raises(Exception):
+        store.publish("t", keyed_upsert(store.read("t"), broken, ["k"]))
+    assert sorted(spark_rows(TableStore(spark, workdir).read("t"))) == [("a", 1), ("b", 2)]
