@@ -329,3 +329,28 @@ def refresh_dimensions(raw: RawSources, store: TableStore) -> dict[str, tuple[in
     finally:
         r.release()
     return r.counts
+
+
+class ConstraintViolation(RuntimeError):
+    """Raised when staged star tables break a constraint; nothing is published."""
+
+
+def publish_checked(store: TableStore, tables: dict[str, DataFrame]) -> tuple[DataFrame, bool]:
+    """Stage star tables, check their constraints, and publish them only if clean.
+
+    The constraint report is computed on the staged files (so the check sees
+    exactly what would be published) and returned with whether the tables were
+    published; all tables are committed in one record or not at all.
+    """
+    from starmart.operators.quality import constraint_check, violations_total
+
+    init_star(store)
+    staged = {name: store.stage(name, df) for name, df in tables.items()}
+    written = {name: store.spark.read.parquet(path) for name, path in staged.items()}
+    report = constraint_check(written)
+    rows = report.collect()
+    report = store.spark.createDataFrame(rows, report.schema)
+    if violations_total(report) > 0:
+        return report, False
+    store.commit(staged)
+    return report, True

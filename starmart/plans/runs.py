@@ -18,6 +18,7 @@ from starmart.plans.incremental import IncrementalHistory, replay_extracts
 from starmart.plans.pipeline import (
     AUDIT_SOURCES,
     RunStopped,
+    publish_checked,
     read_audit,
     read_quarantine,
     read_star,
@@ -200,3 +201,14 @@ def revenue_by_month_after_runs(spark: SparkSession, source_dir: str) -> DataFra
     """Revenue by month on the star the incremental runs leave behind."""
     h = IncrementalHistory.of(spark, source_dir)
     return kpis.revenue_by_month(h.final_fact(), h.final_dim_date())
+
+
+def checked_star_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Constraint report of a full-load star, which is published only if clean.
+
+    One row per constraint: not-null counts and duplicated keys of the five
+    star tables, computed on the staged tables before they are committed.
+    """
+    store = _store(spark, "checked")
+    report, _ = publish_checked(store, StarBuild(RawSources(spark, source_dir)).tables())
+    return report

@@ -162,10 +162,15 @@ def read_source(
     catalog column stays absent, so validation can reject the source for it.
     `max_batch` reads the source as it stood at that extract (batch_id <= n);
     `min_batch` reads only the extracts from that one on (batch_id >= n).
-    CSV files are read with a header and every column as text.
+    CSV files are read with a header and every column as text. An unknown
+    source name raises ValueError; a missing file raises FileNotFoundError.
     """
+    if name not in SOURCES:
+        raise ValueError(f"unknown source {name!r}; one of {sorted(SOURCES)}")
     src = SOURCES[name]
     path = source_path(source_dir, name, fmt)
+    if not source_exists(spark, source_dir, name, fmt):
+        raise FileNotFoundError(path)
     if fmt == "csv":
         opts = {"header": "true", "escape": '"', "inferSchema": "false", **csv_options}
         df = spark.read.options(**opts).csv(path)

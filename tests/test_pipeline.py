@@ -160,3 +160,31 @@ def test_failed_merge_leaves_the_target_unchanged(spark, workdir):
     with pytest.raises(Exception):
         store.publish("t", keyed_upsert(store.read("t"), broken, ["k"]))
     assert sorted(spark_rows(TableStore(spark, workdir).read("t"))) == [("a", 1), ("b", 2)]
+
+
+def test_constraint_gate_blocks_a_star_with_violations(spark, full, workdir):
+    from starmart.plans.pipeline import publish_checked
+
+    source, _, _, _ = full
+    tables = StarBuild(RawSources(spark, source)).tables()
+    store = TableStore(spark, workdir, new=True)
+    report, published = publish_checked(store, tables)
+    assert published and report.agg(F.sum("violations")).first()[0] == 0
+    assert store.read("fact_orders").count() == tables["fact_orders"].count()
+    # made up for the test: the same fact twice, so every fact_key is duplicated
+    doubled = dict(tables, fact_orders=tables["fact_orders"].unionByName(tables["fact_orders"]))
+    blocked = TableStore(spark, workdir + "-blocked", new=True)
+    report, published = publish_checked(blocked, doubled)
+    assert not published
+    bad = {r.constraint for r in report.filter("violations > 0").collect()}
+    assert bad == {"unique:fact_key"}
+    assert blocked.read("fact_orders").count() == 0
+
+
+def test_unknown_or_missing_sources_raise(spark, root, workdir):
+    from starmart.sources.raw import read_source
+
+    with pytest.raises(ValueError):
+        read_source(spark, f"{root}/sf0.001", "invoices")
+    with pytest.raises(FileNotFoundError):
+        read_source(spark, workdir, "orders")
