@@ -223,7 +223,7 @@ class _Run:
         merged = keyed_upsert(self.store.read(table), build.dimension(source, lineage=True), [key], order_col=LINEAGE)
         return table, self.store.stage(table, merged)
 
-    def refresh_dimensions(self, build: StarBuild, with_orders: bool = False) -> None:
+    def refresh_dimensions(self, build: StarBuild, with_orders: bool = False, sources=DIMENSION_SOURCES) -> None:
         """Quarantine, clean and upsert the three dimensions; publish them together.
 
         The three sources (and, with `with_orders`, the order quarantine) are
@@ -231,7 +231,7 @@ class _Run:
         leave the cluster idle.
         """
         with ThreadPoolExecutor(max_workers=4) as pool:
-            staged = [pool.submit(self.stage_dimension, build, s) for s in DIMENSION_SOURCES]
+            staged = [pool.submit(self.stage_dimension, build, s) for s in sources]
             if with_orders:
                 orders = pool.submit(self.quarantine_and_count, build, "orders")
             tables = dict(f.result() for f in staged)
@@ -316,16 +316,19 @@ def run_load(
 
 
 
-def refresh_dimensions(raw: RawSources, store: TableStore) -> dict[str, tuple[int, int, int]]:
-    """Re-read, validate, quarantine, clean and upsert customers, products and sellers.
+def refresh_dimensions(
+    raw: RawSources, store: TableStore, sources=DIMENSION_SOURCES
+) -> dict[str, tuple[int, int, int]]:
+    """Re-read, validate, quarantine, clean and upsert dimension sources.
 
-    Nothing is deleted: keys are added or their rows replaced whole by a newer
-    record. Returns the audit counts of the three sources.
+    By default customers, products and sellers. Nothing is deleted: keys are
+    added or their rows replaced whole by a newer record. Returns the audit
+    counts of the sources.
     """
     init_star(store)
     r = _Run(raw, store, None, None)
     try:
-        r.refresh_dimensions(StarBuild(raw, None))
+        r.refresh_dimensions(StarBuild(raw, None), sources=sources)
     finally:
         r.release()
     return r.counts

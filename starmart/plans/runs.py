@@ -113,7 +113,7 @@ def kpi_report(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- dimensions through the store ------------------------------------------
 def _dimension_from_store(spark: SparkSession, source_dir: str, source: str) -> DataFrame:
     store = _store(spark, f"dim-{source}")
-    refresh_dimensions(RawSources(spark, source_dir), store)
+    refresh_dimensions(RawSources(spark, source_dir), store, sources=(source,))
     table, _ = DIMENSION_OF_SOURCE[source]
     return store.read(table).select(*dim_columns(table))
 

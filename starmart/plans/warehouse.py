@@ -186,7 +186,11 @@ class TableStore:
         """
         version = f"v{dt.datetime.now(dt.UTC):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:12]}"
         path = f"{self.root}/{name}/{version}"
-        df.write.mode("errorifexists").partitionBy(by).parquet(path)
+        # Rebalance by the partition column: adaptive execution then writes a
+        # few files of a sensible size per partition, splitting a partition
+        # that holds a large share of the rows instead of giving it one task,
+        # and avoiding one small file per task and partition.
+        df.hint("rebalance", by).write.mode("errorifexists").partitionBy(by).parquet(path)
         prefix = f"{by}="
         return {
             n[len(prefix):]: f"{version}/{n}" for n in self.files.list_names(path) if n.startswith(prefix)
