@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.text import strip
-from starmart.functions.times import parse_timestamp, strictly_after
+from starmart.functions.times import strictly_after
 from starmart.operators.clean import clean
 from starmart.operators.dimensions import (
     DIMENSION_OF_SOURCE,
@@ -23,7 +23,7 @@ from starmart.operators.dimensions import (
 )
 from starmart.operators.facts import active_items, build_fact
 from starmart.operators.validate import REASON, accepted, validate
-from starmart.sources.raw import SOURCES, read_source
+from starmart.sources.raw import read_source
 
 DIMENSION_SOURCES = ("customers", "products", "sellers")
 
@@ -188,14 +188,9 @@ class StarBuild:
         return out
 
 
-def parsed_purchase(raw_orders: DataFrame) -> Column:
-    return parse_timestamp(raw_orders["order_purchase_timestamp"])
-
-
 __all__ = [
     "DIMENSION_SOURCES",
     "RawSources",
-    "SOURCES",
     "StarBuild",
     "mark_literal",
     "new_mark",

@@ -3,15 +3,13 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from starmart.operators import kpis
 from starmart.operators.clean import clean
 from starmart.operators.dedup import latest_by_key
 from starmart.operators.dimensions import dim_date_from_dates, project_dimension
 from starmart.operators.facts import build_fact
 from starmart.operators.upsert import keyed_upsert
-from starmart.operators.validate import accepted, validate, validation_counts
+from starmart.operators.validate import validate, validation_counts
 
 CUSTOMER = "customer_id string, customer_unique_id string, customer_state string, row_seq long"
 
