@@ -9,11 +9,11 @@ from starmart.plans.pipeline import read_quarantine, read_star
 from starmart.plans.warehouse import TableStore
 
 
-@pytest.fixture(scope="module")
-def replay(spark, root):
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def replay(spark, root, request):
     import tempfile
 
-    source = f"{root}/sf0.01"
+    source = f"{root}/{request.param}"
     store = TableStore(spark, tempfile.mkdtemp(prefix="replay-"), new=True)
     results = replay_extracts(spark, source, store)
     return source, store, results, IncrementalHistory.of(spark, source)

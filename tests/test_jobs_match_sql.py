@@ -29,8 +29,9 @@ RUN_SQL = {
 }
 
 
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job", sorted(RUN_SQL))
-def test_run_matches_sql(spark, root, job):
-    source_dir = f"{root}/sf0.01"
+def test_run_matches_sql(spark, root, dataset, job):
+    source_dir = f"{root}/{dataset}"
     df = getattr(runs, job)(spark, source_dir)
     assert_same_rows(spark_rows(df), duck_rows(duck(source_dir), RUN_SQL[job]))
