@@ -72,9 +72,49 @@ class RunResult:
 FACT_PARTITION = "purchase_month"
 
 
+# Dimensions are kept as hash buckets of their key, so an upsert of a few keys
+# (a stream micro-batch) rewrites only the buckets those keys fall in.
+DIM_PARTITION = "key_bucket"
+DIM_BUCKETS = 8
+DIMENSION_TABLES = ("dim_customer", "dim_product", "dim_seller")
+
+
 def init_star(store: TableStore) -> None:
     """Create the five star tables, empty, where they do not exist yet."""
-    store.create_if_absent(STAR_TABLES, partitioned={"fact_orders"})
+    store.create_if_absent(STAR_TABLES, partitioned={"fact_orders", *DIMENSION_TABLES})
+
+
+def key_bucket(key: str, buckets: int = DIM_BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
+
+
+def stage_dimension_upsert(
+    store: TableStore,
+    table: str,
+    key: str,
+    delta: DataFrame,
+    whole: bool,
+    buckets: int = DIM_BUCKETS,
+):
+    """Stage a dimension upsert; return the change for `commit_partition_sets`.
+
+    With `whole` the delta is a full refresh and every bucket is rewritten
+    (nothing is deleted: rows absent from the delta stay). Otherwise only the
+    buckets of the delta's keys are read, merged and rewritten; the list of
+    buckets (at most `buckets` values) is the only thing collected.
+    A row is replaced only by a record with a landing order not smaller.
+    """
+    if whole:
+        affected = set(store.partitions(table))
+        old = store.read(table)
+    else:
+        affected = {str(r[0]) for r in delta.select(key_bucket(key, buckets)).distinct().collect()}
+        old = store.read_partitions(table, affected)
+    if old is None:
+        old = store.spark.createDataFrame([], STAR_TABLES[table])
+    merged = keyed_upsert(old, delta, [key], order_col=LINEAGE).withColumn(DIM_PARTITION, key_bucket(key, buckets))
+    new_parts = store.stage_partitions(table, merged, DIM_PARTITION)
+    return (table, new_parts, affected | set(new_parts), STAR_TABLES[table])
 
 
 def purchase_month(ts: str = "order_purchase_timestamp") -> F.Column:
@@ -216,12 +256,11 @@ class _Run:
         if source == "orders":
             self.latest_purchase = m.get("latest")
 
-    def stage_dimension(self, build: StarBuild, source: str) -> tuple[str, str]:
-        """Quarantine one dimension source and stage its upserted table."""
+    def stage_dimension(self, build: StarBuild, source: str):
+        """Quarantine one dimension source and stage its refreshed table."""
         self.quarantine_and_count(build, source)
         table, key = DIMENSION_OF_SOURCE[source]
-        merged = keyed_upsert(self.store.read(table), build.dimension(source, lineage=True), [key], order_col=LINEAGE)
-        return table, self.store.stage(table, merged)
+        return stage_dimension_upsert(self.store, table, key, build.dimension(source, lineage=True), whole=True)
 
     def refresh_dimensions(self, build: StarBuild, with_orders: bool = False, sources=DIMENSION_SOURCES) -> None:
         """Quarantine, clean and upsert the three dimensions; publish them together.
@@ -234,10 +273,10 @@ class _Run:
             staged = [pool.submit(self.stage_dimension, build, s) for s in sources]
             if with_orders:
                 orders = pool.submit(self.quarantine_and_count, build, "orders")
-            tables = dict(f.result() for f in staged)
+            changes = [f.result() for f in staged]
             if with_orders:
                 orders.result()
-        self.store.commit(tables)
+        self.store.commit_partition_sets(changes)
 
     def load_fact(self, build: StarBuild) -> None:
         """Upsert this run's fact rows; refuse to publish null prices or freight."""

@@ -202,11 +202,18 @@ class TableStore:
         `replaced` names every partition the new folders supersede, including
         ones that end up with no rows.
         """
-        parts = self.partitions(name)
-        for v in replaced:
-            parts.pop(v, None)
-        parts.update(new_parts)
-        self._append_records([{"table": name, "version": f"parts-{self._seq + 1}", "parts": parts, "schema": schema}])
+        self.commit_partition_sets([(name, new_parts, replaced, schema)])
+
+    def commit_partition_sets(self, changes) -> None:
+        """Several `commit_partitions` changes (name, new, replaced, schema) in one record."""
+        records = []
+        for name, new_parts, replaced, schema in changes:
+            parts = self.partitions(name)
+            for v in replaced:
+                parts.pop(v, None)
+            parts.update(new_parts)
+            records.append({"table": name, "version": f"parts-{self._seq + 1}", "parts": parts, "schema": schema})
+        self._append_records(records)
 
     def stage(self, name: str, df: DataFrame, fmt: str = "parquet") -> str:
         """Write a new, uncommitted version of a table; return its path."""
