@@ -117,6 +117,39 @@ def orders_by_state_approx(fact: DataFrame, dim_customer: DataFrame, rsd: float
     )
 
 
+def payment_reconciliation(fact: DataFrame, payments: DataFrame, tolerance: str = "0.01") -> DataFrame:
+    """Per order of the fact: what was paid against item price plus freight.
+
+    `payments` are cleaned, accepted payment lines of accepted orders; lines
+    that are exact copies of each other are counted once. Both sides are
+    aggregated per order before they meet, so the join is between two tables
+    already partitioned by order_id and no further shuffle is needed.
+    status: unpaid (no accepted payment), matched (within `tolerance`),
+    underpaid or overpaid.
+    """
+    owed = fact.groupBy("order_id").agg(
+        F.sum(F.col("price") + F.col("freight_value")).cast("decimal(12,2)").alias("items_total")
+    )
+    paid = (
+        payments.distinct()
+        .groupBy("order_id")
+        .agg(F.sum("payment_value").cast("decimal(12,2)").alias("payments_total"))
+    )
+    diff = (F.col("payments_total") - F.col("items_total")).cast("decimal(12,2)")
+    tol = F.lit(tolerance).cast("decimal(12,2)")
+    return owed.join(paid, "order_id", "left").select(
+        "order_id",
+        "items_total",
+        "payments_total",
+        diff.alias("difference"),
+        F.when(F.col("payments_total").isNull(), "unpaid")
+        .when(F.abs(diff) <= tol, "matched")
+        .when(diff < 0, "underpaid")
+        .otherwise("overpaid")
+        .alias("status"),
+    )
+
+
 # KPI names in the order the suite runs them.
 KPI_NAMES = (
     "Revenue by Month",

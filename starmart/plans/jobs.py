@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from starmart.functions.times import format_timestamp
 from starmart.functions.text import strip
 from starmart.operators import kpis
+from starmart.operators.clean import clean
 from starmart.operators.dedup import latest_by_key
+from starmart.operators.dimensions import purchase_dates as distinct_purchase_dates
 from starmart.operators.facts import DEFAULT_DATE_KEY, delivered, dropped_items, orders_without_facts
 from starmart.operators.quality import constraint_check, foreign_key_orphans, reason_counts
-from starmart.operators.validate import REASON, validate
+from starmart.operators.validate import REASON, accepted, validate
 from starmart.plans.star import RawSources, StarBuild, new_mark, watermark_filter
 from starmart.sources.raw import read_source, seven_source_scan
 
@@ -95,17 +97,11 @@ def cleaned_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cleaned_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """All raw item rows accepted by validation and cleaned (no order match)."""
-    from starmart.operators.clean import clean
-    from starmart.operators.validate import accepted
-
     return clean(accepted(_validated(spark, source_dir, "items")), "items")
 
 
 def cleaned_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """All raw payment rows accepted by validation and cleaned."""
-    from starmart.operators.clean import clean
-    from starmart.operators.validate import accepted
-
     return clean(accepted(_validated(spark, source_dir, "payments")), "payments")
 
 
@@ -128,9 +124,7 @@ def date_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def purchase_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct purchase dates of every accepted order version."""
-    from starmart.operators.dimensions import purchase_dates as dates
-
-    return dates(_star(spark, source_dir).cleaned("orders"))
+    return distinct_purchase_dates(_star(spark, source_dir).cleaned("orders"))
 
 
 # ---- fact and joins --------------------------------------------------------
@@ -247,3 +241,9 @@ def orders_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
 def orders_by_state_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     star = _star(spark, source_dir)
     return kpis.orders_by_state_approx(star.fact(), star.dim_customer)
+
+
+def payments_against_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order of the full-load fact, payments received against price plus freight."""
+    star = _star(spark, source_dir)
+    return kpis.payment_reconciliation(star.fact(), star.cleaned("payments"))
