@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from starmart.operators import kpis
 from starmart.operators.clean import clean
 from starmart.operators.dedup import latest_by_key
@@ -169,3 +171,17 @@ def test_approximate_orders_per_state_within_five_percent(spark):
     assert set(exact) == set(approx)
     for k, v in exact.items():
         assert abs(approx[k] - v) <= 0.05 * v
+
+
+def test_kpi_suite_carries_on_past_a_failing_kpi(spark):
+    def broken():
+        # made up for the test: a KPI whose query cannot be analysed
+        return spark.range(3).select(F.col("no_such_column"))
+
+    kpi_list = [
+        ("first", lambda: spark.range(3)),
+        ("second", broken),
+        ("third", lambda: spark.range(5)),
+    ]
+    got = [tuple(r) for r in kpis.run_kpi_suite(spark, kpi_list, show=False).orderBy("position").collect()]
+    assert got == [(1, "first", True, 3), (2, "second", False, None), (3, "third", True, 5)]
