@@ -126,55 +126,58 @@ def _month_of_file() -> F.Column:
     return F.regexp_extract(F.col("_metadata.file_path"), f"{FACT_PARTITION}=([^/]+)/", 1)
 
 
-def upsert_fact(store: TableStore, delta: DataFrame, run_id: str, before_commit=None) -> None:
-    """Upsert fact rows by fact_key, rewriting only the purchase months involved.
-
-    The delta is staged first (one write, which also counts null prices and
-    freight values; any such row fails the load before anything is
-    published); into an empty fact it is written directly. The months to rewrite are the delta's months plus the months
-    that now hold any of its keys, since a re-sent order can move to another
-    month; finding them scans only the fact_key column. Rows of those months
-    whose key is not in the delta are kept, and the months are written anew;
-    every other month keeps its folder. Only the month lists (bounded by the
-    calendar) come back to the driver.
+def stage_fact_upsert(store: TableStore, delta: DataFrame, run_id: str):
+    """Stage an upsert of fact rows by fact_key; return the change to commit.
+
+    Only the purchase months involved are rewritten: the delta's months plus
+    the months that now hold any of its keys, since a re-sent order can move to
+    another month; finding them scans only the fact_key column. Rows of those
+    months whose key is not in the delta are kept, and the months are written
+    anew; every other month keeps its folder. Only the month lists (bounded by
+    the calendar) come back to the driver. The delta is staged first (one
+    write, which also counts null prices and freight values; any such row fails
+    the load before anything is published); into an empty fact it is written
+    directly.
     """
     spark = store.spark
     obs = Observation(f"fact-{run_id}")
     checked = delta.withColumn(FACT_PARTITION, purchase_month()).observe(
         obs, F.count_if(F.col("price").isNull() | F.col("freight_value").isNull()).alias("bad")
     )
-    if not store.partitions("fact_orders"):
-        # An empty fact: the delta is the whole new table, written once.
-        new_parts = store.stage_partitions("fact_orders", checked, FACT_PARTITION)
+
+    def fail_on_nulls() -> None:
         bad = int(obs.get["bad"])
         if bad:
             raise LoadFailed(f"{bad} fact rows with a null price or freight value; nothing published")
-        if before_commit is not None:
-            before_commit()
-        store.commit_partitions("fact_orders", new_parts, (), FACT_SCHEMA)
-        return
+
+    if not store.partitions("fact_orders"):
+        # An empty fact: the delta is the whole new table, written once.
+        new_parts = store.stage_partitions("fact_orders", checked, FACT_PARTITION)
+        fail_on_nulls()
+        return ("fact_orders", new_parts, set(), FACT_SCHEMA)
     staged_path = f"{store.root}/_staging/{run_id}/fact_delta"
     checked.write.mode("errorifexists").parquet(staged_path)
-    bad = int(obs.get["bad"])
-    if bad:
-        raise LoadFailed(f"{bad} fact rows with a null price or freight value; nothing published")
+    fail_on_nulls()
     staged = spark.read.parquet(staged_path)
     keys = staged.select("fact_key")
     affected = {r[0] for r in staged.select(FACT_PARTITION).distinct().collect()}
-    if store.partitions("fact_orders"):
-        current = store.read("fact_orders").select("fact_key", _month_of_file().alias(FACT_PARTITION))
-        affected |= {
-            r[0] for r in current.join(keys, "fact_key", "left_semi").select(FACT_PARTITION).distinct().collect()
-        }
+    current = store.read("fact_orders").select("fact_key", _month_of_file().alias(FACT_PARTITION))
+    affected |= {r[0] for r in current.join(keys, "fact_key", "left_semi").select(FACT_PARTITION).distinct().collect()}
     old = store.read_partitions("fact_orders", affected)
     merged = staged
     if old is not None:
         kept = old.withColumn(FACT_PARTITION, _month_of_file()).join(keys, "fact_key", "left_anti")
         merged = kept.unionByName(staged)
     new_parts = store.stage_partitions("fact_orders", merged, FACT_PARTITION)
+    return ("fact_orders", new_parts, affected, FACT_SCHEMA)
+
+
+def upsert_fact(store: TableStore, delta: DataFrame, run_id: str, before_commit=None) -> None:
+    """Upsert fact rows by fact_key (see `stage_fact_upsert`) and publish them."""
+    change = stage_fact_upsert(store, delta, run_id)
     if before_commit is not None:
         before_commit()
-    store.commit_partitions("fact_orders", new_parts, affected, FACT_SCHEMA)
+    store.commit_partition_sets([change])
 
 
 def read_star(store: TableStore) -> dict[str, DataFrame]:
@@ -279,10 +282,6 @@ class _Run:
                 orders.result()
         self.store.commit_partition_sets(changes)
 
-    def load_fact(self, build: StarBuild) -> None:
-        """Upsert this run's fact rows; refuse to publish null prices or freight."""
-        upsert_fact(self.store, build.fact(), self.run_id, before_commit=lambda: self.step("fact_commit"))
-
     def run(self) -> RunResult:
         try:
             return self._run()
@@ -299,20 +298,28 @@ class _Run:
 
         new_mark = mark
         if self.counts["orders"][1] > 0:
+            # Items first (the fact reads them); then the date dimension and the
+            # fact are staged concurrently. Commits stay in order: dates, fact.
+            self.quarantine_and_count(build, "items")
             with ThreadPoolExecutor(max_workers=2) as pool:
-                items = pool.submit(self.quarantine_and_count, build, "items")
                 dates = pool.submit(
                     lambda: self.store.stage(
                         "dim_date", keyed_upsert(self.store.read("dim_date"), build.dim_date, ["date_key"])
                     )
                 )
-                items.result()
+                fact = pool.submit(stage_fact_upsert, self.store, build.fact(), self.run_id)
                 dates_path = dates.result()
-            self.step("dates")
-            self.store.commit({"dim_date": dates_path})
-
-            self.step("fact")
-            self.load_fact(build)
+                try:
+                    self.step("dates")
+                    self.store.commit({"dim_date": dates_path})
+                    self.step("fact")
+                finally:
+                    fact_exc = fact.exception()
+                fact_change = fact.result() if fact_exc is None else None
+                if fact_exc is not None:
+                    raise fact_exc
+            self.step("fact_commit")
+            self.store.commit_partition_sets([fact_change])
             if self.latest_purchase is not None:
                 new_mark = self.latest_purchase.strftime("%Y-%m-%d %H:%M:%S")
                 if mark is not None and new_mark < mark:
