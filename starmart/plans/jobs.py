@@ -164,6 +164,10 @@ def fact_with_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact inner-joined to its four dimensions, as the KPIs see it."""
     star = _star(spark, source_dir)
     fact = star.fact()
+    # dim_date has one row per calendar day that saw a purchase (a few thousand
+    # rows for decades of data), so broadcasting it is bounded whatever the
+    # fact size; the other dimensions grow with the data and are left to
+    # adaptive execution.
     return (
         fact.join(star.dim_customer.select("customer_id", "customer_state", "customer_city"), "customer_id")
         .join(star.dim_seller.select("seller_id", "seller_state"), "seller_id")
