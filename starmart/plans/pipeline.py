@@ -134,30 +134,29 @@ def stage_fact_upsert(store: TableStore, delta: DataFrame, run_id: str):
     another month; finding them scans only the fact_key column. Rows of those
     months whose key is not in the delta are kept, and the months are written
     anew; every other month keeps its folder. Only the month lists (bounded by
-    the calendar) come back to the driver. The delta is staged first (one
-    write, which also counts null prices and freight values; any such row fails
-    the load before anything is published); into an empty fact it is written
-    directly.
+    the calendar) come back to the driver. The delta is staged first (into an
+    empty fact it is written directly) and its null prices and freight values
+    are counted on the staged files; any such row fails the load before
+    anything is published.
     """
     spark = store.spark
-    obs = Observation(f"fact-{run_id}")
-    checked = delta.withColumn(FACT_PARTITION, purchase_month()).observe(
-        obs, F.count_if(F.col("price").isNull() | F.col("freight_value").isNull()).alias("bad")
-    )
+    checked = delta.withColumn(FACT_PARTITION, purchase_month())
+    null_money = F.col("price").isNull() | F.col("freight_value").isNull()
 
-    def fail_on_nulls() -> None:
-        bad = int(obs.get["bad"])
+    def fail_on_nulls(paths: list[str]) -> None:
+        # Counted on the staged files, which only the price and freight columns are read from.
+        bad = spark.read.parquet(*paths).filter(null_money).count() if paths else 0
         if bad:
             raise LoadFailed(f"{bad} fact rows with a null price or freight value; nothing published")
 
     if not store.partitions("fact_orders"):
         # An empty fact: the delta is the whole new table, written once.
         new_parts = store.stage_partitions("fact_orders", checked, FACT_PARTITION)
-        fail_on_nulls()
+        fail_on_nulls([f"{store.root}/fact_orders/{p}" for p in new_parts.values()])
         return ("fact_orders", new_parts, set(), FACT_SCHEMA)
     staged_path = f"{store.root}/_staging/{run_id}/fact_delta"
     checked.write.mode("errorifexists").parquet(staged_path)
-    fail_on_nulls()
+    fail_on_nulls([staged_path])
     staged = spark.read.parquet(staged_path)
     keys = staged.select("fact_key")
     affected = {r[0] for r in staged.select(FACT_PARTITION).distinct().collect()}
@@ -255,7 +254,11 @@ class _Run:
         obs = Observation(f"{source}-{self.run_id}")
         observed = tagged.observe(obs, *metrics)
         self.store.append_run(f"quarantine/{source}", self.run_id, observed.filter(~ok))
-        m = obs.get
+        try:
+            m = obs.get
+        except Exception:
+            # Metrics are missing when the optimizer proved the input empty.
+            m = tagged.agg(*metrics).first().asDict()
         self.counts[source] = (int(m["total"]), int(m["valid"]), int(m["invalid"]))
         if source == "orders":
             self.latest_purchase = m.get("latest")

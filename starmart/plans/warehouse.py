@@ -73,6 +73,11 @@ class Files:
         finally:
             stream.close()
 
+    def glob_exists(self, pattern: str) -> bool:
+        fs, p = self._fs(pattern)
+        found = fs.globStatus(p)
+        return found is not None and len(found) > 0
+
     def list_names(self, path: str) -> list[str]:
         fs, p = self._fs(path)
         if not fs.exists(p):
