@@ -177,6 +177,7 @@ def upsert_fact(store: TableStore, delta: DataFrame, run_id: str, before_commit=
     if before_commit is not None:
         before_commit()
     store.commit_partition_sets([change])
+    store.files.delete_tree(f"{store.root}/_staging/{run_id}")
 
 
 def read_star(store: TableStore) -> dict[str, DataFrame]:
@@ -323,6 +324,8 @@ class _Run:
                     raise fact_exc
             self.step("fact_commit")
             self.store.commit_partition_sets([fact_change])
+            # The staged delta was made by this run and is now merged into the fact.
+            self.store.files.delete_tree(f"{self.store.root}/_staging/{self.run_id}")
             if self.latest_purchase is not None:
                 new_mark = self.latest_purchase.strftime("%Y-%m-%d %H:%M:%S")
                 if mark is not None and new_mark < mark:

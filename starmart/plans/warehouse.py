@@ -73,6 +73,12 @@ class Files:
         finally:
             stream.close()
 
+    def delete_tree(self, path: str) -> None:
+        """Delete a folder. Callers pass only folders they made in the same run."""
+        fs, p = self._fs(path)
+        if fs.exists(p):
+            fs.delete(p, True)
+
     def glob_exists(self, pattern: str) -> bool:
         fs, p = self._fs(pattern)
         found = fs.globStatus(p)
