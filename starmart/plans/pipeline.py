@@ -74,9 +74,13 @@ FACT_PARTITION = "purchase_month"
 
 
 # Dimensions are kept as hash buckets of their key, so an upsert of a few keys
-# (a stream micro-batch) rewrites only the buckets those keys fall in.
+# (a stream micro-batch) rewrites only the buckets those keys fall in. The
+# count of a new table comes from the session setting below (default 8; use
+# thousands for very large dimensions) and is then fixed in the table's
+# record, since a key must always map to the same bucket.
 DIM_PARTITION = "key_bucket"
 DIM_BUCKETS = 8
+DIM_BUCKETS_CONF = "spark.starmart.dimensionBuckets"
 DIMENSION_TABLES = ("dim_customer", "dim_product", "dim_seller")
 
 
@@ -89,13 +93,21 @@ def key_bucket(key: str, buckets: int = DIM_BUCKETS) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
 
 
+def dimension_buckets(store: TableStore, table: str) -> int:
+    """The table's bucket count, or the session's setting for a table without one."""
+    fixed = store.table_property(table, "buckets")
+    if fixed:
+        return int(fixed)
+    return int(store.spark.conf.get(DIM_BUCKETS_CONF, str(DIM_BUCKETS)))
+
+
 def stage_dimension_upsert(
     store: TableStore,
     table: str,
     key: str,
     delta: DataFrame,
     whole: bool,
-    buckets: int = DIM_BUCKETS,
+    buckets: int | None = None,
 ):
     """Stage a dimension upsert; return the change for `commit_partition_sets`.
 
@@ -105,6 +117,7 @@ def stage_dimension_upsert(
     buckets (at most `buckets` values) is the only thing collected.
     A row is replaced only by a record with a landing order not smaller.
     """
+    buckets = buckets or dimension_buckets(store, table)
     if whole:
         affected = set(store.partitions(table))
         old = store.read(table)
@@ -115,7 +128,7 @@ def stage_dimension_upsert(
         old = store.spark.createDataFrame([], STAR_TABLES[table])
     merged = keyed_upsert(old, delta, [key], order_col=LINEAGE).withColumn(DIM_PARTITION, key_bucket(key, buckets))
     new_parts = store.stage_partitions(table, merged, DIM_PARTITION)
-    return (table, new_parts, affected | set(new_parts), STAR_TABLES[table])
+    return (table, new_parts, affected | set(new_parts), STAR_TABLES[table], {"buckets": buckets})
 
 
 def purchase_month(ts: str = "order_purchase_timestamp") -> F.Column:

@@ -216,16 +216,29 @@ class TableStore:
         self.commit_partition_sets([(name, new_parts, replaced, schema)])
 
     def commit_partition_sets(self, changes) -> None:
-        """Several `commit_partitions` changes (name, new, replaced, schema) in one record."""
+        """Several `commit_partitions` changes in one record.
+
+        Each change is (name, new, replaced, schema) or (name, new, replaced,
+        schema, properties); properties (such as a bucket count) are kept in
+        the table's record and read back with `table_property`.
+        """
         records = []
-        for name, new_parts, replaced, schema in changes:
+        for change in changes:
+            name, new_parts, replaced, schema = change[:4]
+            props = change[4] if len(change) > 4 else {}
             parts = self.partitions(name)
             for v in replaced:
                 parts.pop(v, None)
             parts.update(new_parts)
-            records.append({"table": name, "version": f"parts-{self._seq + 1}", "parts": parts, "schema": schema})
+            records.append(
+                {"table": name, "version": f"parts-{self._seq + 1}", "parts": parts, "schema": schema, **props}
+            )
         self._append_records(records)
 
+    def table_property(self, name: str, key: str):
+        head = self._load_heads().get(name)
+        return None if head is None else head.get(key)
+
     def stage(self, name: str, df: DataFrame, fmt: str = "parquet") -> str:
         """Write a new, uncommitted version of a table; return its path."""
         version = f"v{dt.datetime.now(dt.UTC):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:12]}"

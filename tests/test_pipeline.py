@@ -188,3 +188,21 @@ def test_unknown_or_missing_sources_raise(spark, root, workdir):
         read_source(spark, f"{root}/sf0.001", "invoices")
     with pytest.raises(FileNotFoundError):
         read_source(spark, workdir, "orders")
+
+
+def test_dimension_bucket_count_is_fixed_per_table(spark, full, workdir):
+    from starmart.plans.pipeline import DIM_BUCKETS_CONF, dimension_buckets, refresh_dimensions
+
+    source, _, _, star = full
+    store = TableStore(spark, workdir, new=True)
+    spark.conf.set(DIM_BUCKETS_CONF, "3")
+    try:
+        refresh_dimensions(RawSources(spark, source, max_batch=4), store)
+        spark.conf.set(DIM_BUCKETS_CONF, "5")
+        refresh_dimensions(RawSources(spark, source), store)
+    finally:
+        spark.conf.unset(DIM_BUCKETS_CONF)
+    assert dimension_buckets(TableStore(spark, workdir), "dim_customer") == 3
+    assert len(TableStore(spark, workdir).partitions("dim_customer")) <= 3
+    got = read_star(TableStore(spark, workdir))
+    assert sorted(spark_rows(got["dim_customer"])) == star["dim_customer"]
