@@ -47,26 +47,32 @@ def _validated(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def validated_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw customer row with its first failing reason (null when accepted)."""
     return _validated(spark, source_dir, "customers")
 
 
 def validated_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw seller row with its first failing reason: id and state required, state of 2 characters."""
     return _validated(spark, source_dir, "sellers")
 
 
 def validated_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw product row with its reason: only the product id is required."""
     return _validated(spark, source_dir, "products")
 
 
 def validated_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw order row with its reason: id, customer, status and purchase time required."""
     return _validated(spark, source_dir, "orders")
 
 
 def validated_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw item row with its reason: five required columns, then a non-negative price that fits."""
     return _validated(spark, source_dir, "items")
 
 
 def validated_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw payment line with its reason: order id and a non-negative value that fits."""
     return _validated(spark, source_dir, "payments")
 
 
@@ -80,18 +86,22 @@ def customers_without_state_column(customers: DataFrame) -> DataFrame:
 
 # ---- cleaning --------------------------------------------------------------
 def cleaned_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted customers, trimmed, state upper-cased, city title-cased; repeated keys kept."""
     return _star(spark, source_dir).cleaned("customers")
 
 
 def cleaned_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted sellers, trimmed, state upper-cased, city title-cased."""
     return _star(spark, source_dir).cleaned("sellers")
 
 
 def cleaned_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted products, trimmed, category made readable with `Unknown` for a missing one."""
     return _star(spark, source_dir).cleaned("products")
 
 
 def cleaned_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted orders, trimmed, status lower-cased, the five times parsed to whole seconds."""
     return _star(spark, source_dir).cleaned("orders")
 
 
@@ -107,18 +117,22 @@ def cleaned_payments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---- dimensions ------------------------------------------------------------
 def customer_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer dimension built in one plan: latest accepted record per customer id."""
     return _star(spark, source_dir).dim_customer
 
 
 def product_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product dimension built in one plan, measures as integers."""
     return _star(spark, source_dir).dim_product
 
 
 def seller_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The seller dimension built in one plan."""
     return _star(spark, source_dir).dim_seller
 
 
 def date_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sparse date dimension of accepted purchase dates."""
     return _star(spark, source_dir).dim_date
 
 
@@ -129,14 +143,17 @@ def purchase_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---- fact and joins --------------------------------------------------------
 def order_item_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order-item fact of a full load, built in one plan."""
     return _star(spark, source_dir).fact()
 
 
 def order_item_fact_default_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact with date key 19700101 for orders without a purchase date."""
     return _star(spark, source_dir).fact(default_date_key=DEFAULT_DATE_KEY)
 
 
 def items_of_accepted_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw item rows whose order id equals an accepted order's id exactly."""
     return _star(spark, source_dir).active_items
 
 
@@ -147,6 +164,7 @@ def items_matching_no_order(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def accepted_orders_without_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest versions of accepted orders that have no fact row."""
     star = _star(spark, source_dir)
     return orders_without_facts(star.cleaned("orders"), star.fact())
 
@@ -157,6 +175,7 @@ def payments_of_accepted_orders(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def delivered_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows of delivered orders with a known delivery time."""
     return delivered(_star(spark, source_dir).fact()).select("fact_key", "order_id", "delivery_time_days")
 
 
@@ -188,15 +207,18 @@ def fact_with_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact references with no row in their dimension; such rows stay loaded."""
     star = _star(spark, source_dir)
     return foreign_key_orphans(star.fact(), star.tables())
 
 
 def star_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Not-null and uniqueness violations of the star built in one plan."""
     return constraint_check(_star(spark, source_dir).tables())
 
 
 def rejected_reason_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows lost per source and reason in a full load."""
     return reason_counts(_star(spark, source_dir).quarantine())
 
 
@@ -209,6 +231,7 @@ def latest_raw_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---- watermark over one run ------------------------------------------------
 def orders_after_mark(spark: SparkSession, source_dir: str, mark: str = EXAMPLE_MARK) -> DataFrame:
+    """Raw order rows purchased strictly after the mark, before validation."""
     return watermark_filter(read_source(spark, source_dir, "orders"), mark)
 
 
@@ -223,26 +246,31 @@ def advanced_mark(spark: SparkSession, source_dir: str, mark: str = EXAMPLE_MARK
 
 # ---- KPIs over the full-load star -----------------------------------------
 def revenue_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered revenue per purchase year and month, freight excluded."""
     star = _star(spark, source_dir)
     return kpis.revenue_by_month(star.fact(), star.dim_date)
 
 
 def top_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten sellers with the highest delivered revenue."""
     star = _star(spark, source_dir)
     return kpis.top_sellers(star.fact(), star.dim_seller)
 
 
 def delivery_time_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean delivery days per item and delivered orders per customer state."""
     star = _star(spark, source_dir)
     return kpis.delivery_time_by_state(star.fact(), star.dim_customer)
 
 
 def orders_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct orders per customer state, all statuses."""
     star = _star(spark, source_dir)
     return kpis.orders_by_state(star.fact(), star.dim_customer)
 
 
 def orders_by_state_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct orders per customer state (HyperLogLog, within 5%)."""
     star = _star(spark, source_dir)
     return kpis.orders_by_state_approx(star.fact(), star.dim_customer)
 

@@ -119,14 +119,17 @@ def _dimension_from_store(spark: SparkSession, source_dir: str, source: str) ->
 
 
 def stored_customer_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh dim_customer into a table store and return it as written."""
     return _dimension_from_store(spark, source_dir, "customers")
 
 
 def stored_product_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh dim_product into a table store and return it as written."""
     return _dimension_from_store(spark, source_dir, "products")
 
 
 def stored_seller_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh dim_seller into a table store and return it as written."""
     return _dimension_from_store(spark, source_dir, "sellers")
 
 
@@ -178,22 +181,27 @@ def replayed_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mark_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The saved watermark after each run over the extracts, from the one-plan history."""
     return IncrementalHistory.of(spark, source_dir).watermark_history()
 
 
 def late_order_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order rows already passed by the mark when they landed, so never loaded incrementally."""
     return IncrementalHistory.of(spark, source_dir).late_orders()
 
 
 def run_scan_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per run: order and item rows read against rows kept by the mark and the order match."""
     return IncrementalHistory.of(spark, source_dir).scan_counts()
 
 
 def run_audit_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per run and source: rows read after filters, accepted and rejected."""
     return IncrementalHistory.of(spark, source_dir).audit_log()
 
 
 def run_quarantine_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per run: every rejected row, dimension rows again in every run that re-reads them."""
     return IncrementalHistory.of(spark, source_dir).quarantine_log()
 
 
