@@ -33,17 +33,32 @@ def held_out(id_column: str, remainder: int) -> F.Column:
     return F.crc32(F.coalesce(F.col(id_column).cast("string"), F.lit("")).cast("binary")) % 5 == remainder
 
 
+def parts(batches: Iterator[pa.RecordBatch], texts: int, most_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """The batches in parts whose column `texts` has about `most_bytes`; a longer text is a part of its own."""
+    for batch in batches:
+        size = pc.fill_null(pc.binary_length(batch.column(texts)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        group = (np.cumsum(size) - 1) // most_bytes
+        cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), batch.num_rows]
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            if b > a:
+                yield batch.slice(a, b - a)
+
+
 def with_batch_columns(
-    df: DataFrame, schema: str, compute: Callable[[pa.RecordBatch], dict[str, pa.Array]]
+    df: DataFrame, schema: str, compute: Callable[[pa.RecordBatch], dict[str, pa.Array]], text: str | None = None, most_bytes: int = 4_000_000
 ) -> DataFrame:
-    """`df` with the columns of `schema` computed batch by batch; columns of the same name are replaced."""
+    """`df` with the columns of `schema` computed batch by batch; columns of the same name are replaced.
+
+    With `text`, batches are cut into parts of about `most_bytes` of that column.
+    """
     new = T.StructType.fromDDL(schema)
     names = {f.name.lower() for f in new}
     kept = [i for i, f in enumerate(df.schema) if f.name.lower() not in names]
     out = T.StructType([df.schema[i] for i in kept] + new.fields)
+    at = None if text is None else df.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches, at, most_bytes) if at is not None else batches:
             if batch.num_rows:
                 made = compute(batch)
                 yield pa.RecordBatch.from_arrays(

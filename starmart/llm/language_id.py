@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import sums, with_batch_columns, words
+from starmart.llm.batches import parts, sums, with_batch_columns, words
 
 ORDER = 4
 UNDETERMINED = "und"
@@ -49,7 +49,7 @@ def letter_grams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in parts(batches, 0, 16_000_000):
         vocabulary, numbers, starts = words(batch.column(0))
         if not len(numbers):
             continue
@@ -192,4 +192,4 @@ def identify_language(docs: DataFrame, models: LanguageModels | None, text: str
         return {"lang_pred": pa.array(names[np.where(some, best, -1)], pa.string()), "score": pa.array(np.where(some, score, 0.0)),
                 "nats": pa.array(least, mask=~some), "accepted": pa.array(some & (least <= limit))}
 
-    return with_batch_columns(docs, "lang_pred string, score double, nats double, accepted boolean", predict)
+    return with_batch_columns(docs, "lang_pred string, score double, nats double, accepted boolean", predict, text)

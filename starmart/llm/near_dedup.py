@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import staged, words
+from starmart.llm.batches import parts, staged, words
 
 SHINGLE = 5
 COLLECTIONS, HASHES = 16, 3
@@ -57,9 +57,7 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of (text, t1, t2): the number of shingles, a digest of the set, and the hash of each minhash collection."""
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+    for batch in parts(batches, 0):
         sets, starts = shingle_sets(batch.column(0))
         size = np.diff(starts)
         full = np.flatnonzero(size)

@@ -245,7 +245,7 @@ def encode_pieces(docs: DataFrame, model: str | None = None, text: str = "text")
         ids, starts = _encode(texts, pieces, search)
         return {"pieces": pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(ids), mask=texts.is_null())}
 
-    return with_batch_columns(docs, "pieces array<int>", encode)
+    return with_batch_columns(docs, "pieces array<int>", encode, text, 16_000_000)
 
 
 def decode_pieces(docs: DataFrame, model: str | None = None, pieces: str = "pieces") -> DataFrame:
