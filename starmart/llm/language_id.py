@@ -32,7 +32,7 @@ def _are_letters(codes: np.ndarray) -> np.ndarray:
 
 def letter_grams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram that ends at each letter or word end of each entry, and the entry's number."""
-    text = " ".join(vocabulary.to_pylist()).lower() + " "
+    text = " ".join(vocabulary.to_numpy(zero_copy_only=False)).lower() + " "
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     entry = np.cumsum(codes == 32) - (codes == 32)
     letter = _are_letters(codes)

@@ -113,7 +113,7 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, text: str = "tex
     for i in range(batches):
         runs.add(lines.where(F.col("part") == i).select(*_HASH, "n"))
     dropped = (
-        lines.join(runs.common(), _HASH, "left_semi")
+        lines.join(staged(runs.common(), "common-lines"), _HASH, "left_semi")
         .groupBy("t1", "t2").agg(F.collect_set("line").alias("dropped"))
     )
     joined = packed.join(dropped, ["t1", "t2"], "left").select("row.*", F.col("dropped").alias("lines dropped"))

@@ -183,7 +183,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, key: str = "doc_id", tex
     roots = connected_components(edges)
     by_text = sketches.join(roots, "node", "left").select("t1", "t2", "n_shingles", F.coalesce("root", "node").alias("root"))
     found = rows.join(by_text, ["t1", "t2"])
-    smallest = found.where("root is not null").groupBy("root").agg(F.min("key").alias("component_id"))
+    smallest = staged(found.where("root is not null").groupBy("root").agg(F.min("key").alias("component_id")), "smallest-keys")
     result = found.join(smallest, "root", "left")
     component = F.when(F.col("root").isNull(), F.col("key")).otherwise(F.col("component_id"))
     new = {"n_shingles": F.col("n_shingles"), "component_id": component, "kept": F.col("key").eqNullSafe(component)}

@@ -9,8 +9,24 @@ from starmart.llm.batches import held_out, table
 from starmart.llm.decontaminate import benchmark_passages
 from starmart.llm.language_id import identify_language, learn_languages
 from starmart.llm.line_dedup import drop_common_lines
+from starmart.llm.lm_score import score_texts
 from starmart.llm.near_dedup import near_duplicates
+from starmart.llm.packing import pack_tokens
+from starmart.llm.quality_crf import learn_quality, score_quality
 from starmart.llm.sentence_pieces import decode_pieces, encode_pieces
+from starmart.llm.url_filter import judge_urls
+from starmart.llm.vector_search import top_inner_products
+
+#: Rules for page URLs: action, host, path.
+URL_RULES = """
+    SELECT * FROM VALUES
+        ('allow', 'com', '/'),
+        ('block', 'example.com', '/en/'),
+        ('allow', 'www.example.com', '/en/'),
+        ('block', 'net', '/es/'),
+        ('block', 'net', '/fr/')
+    AS rules (action, host, path)
+"""
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,3 +57,33 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     docs = decode_pieces(encode_pieces(table(spark, folder, "documents").select("doc_id", "text")))
     same = F.replace("text", F.lit("\u2581"), F.lit(" ")).eqNullSafe(F.col("decoded"))
     return docs.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), same.alias("round_trip"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    return judge_urls(table(spark, folder, "pages").select("page_id", "url"), spark.sql(URL_RULES)).drop("url")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token ids in sequences of 2048."""
+    return pack_tokens(table(spark, folder, "documents"), length=2048)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others."""
+    vectors = table(spark, folder, "embeddings")
+    return top_inner_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labels."""
+    docs = table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", held_out("doc_id", 0))
+    labels = table(spark, folder, "labels").select("doc_id", "quality")
+    field = learn_quality(docs.where("not held_out").join(labels, "doc_id"))
+    return score_quality(docs, field).drop("text")
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a model of four fifths of them, beside that of word frequencies."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang", held_out("doc_id", 1).alias("held_out"))
+    return score_texts(docs.withColumn("train", F.expr("not held_out")), "train", group="lang").drop("train", "lang")

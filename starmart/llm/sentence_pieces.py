@@ -205,7 +205,7 @@ def _encode(texts: pa.Array, pieces: Pieces, search: PieceSearch) -> tuple[np.nd
     new[bounds[:-1][np.diff(bounds) > 0]] = True
     cuts = np.append(np.flatnonzero(new), len(data))
     units = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)]).dictionary_encode()
-    of_text, distinct = units.indices.to_numpy(zero_copy_only=False), units.dictionary.to_pylist()
+    of_text, distinct = units.indices.to_numpy(zero_copy_only=False), units.dictionary.to_numpy(zero_copy_only=False).tolist()
     ids, counts, part, size = [], [], [], 0
     for i, unit in enumerate(distinct):
         # Pieces of several spaces all score alike, so only merging itself tells which spaces join.
