@@ -49,7 +49,7 @@ def letter_grams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in parts(batches, 0, 16_000_000):
+    for batch in parts(batches, 0, 8_000_000):
         vocabulary, numbers, starts = words(batch.column(0))
         if not len(numbers):
             continue

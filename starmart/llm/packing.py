@@ -24,7 +24,7 @@ from starmart.llm.batches import one_array, parts
 #: How the vocabulary's texts are split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of text that are packed together.
-SHARD_BYTES = 8_000_000
+SHARD_BYTES = 4_000_000
 
 
 def default_ranks() -> str:
