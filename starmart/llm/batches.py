@@ -34,10 +34,11 @@ def held_out(id_column: str, remainder: int) -> F.Column:
 
 
 def parts(batches: Iterator[pa.RecordBatch], texts: int, most_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
-    """The batches in parts whose column `texts` has about `most_bytes`; a longer text is a part of its own."""
+    """The batches in even parts whose column `texts` has at most about `most_bytes`, unless one text is longer."""
     for batch in batches:
         size = pc.fill_null(pc.binary_length(batch.column(texts)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-        group = (np.cumsum(size) - 1) // most_bytes
+        even = max(1, -(-int(size.sum()) // -(-max(1, int(size.sum())) // most_bytes)))
+        group = (np.cumsum(size) - 1) // even
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), batch.num_rows]
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             if b > a:

@@ -22,7 +22,7 @@ from starmart.llm.batches import one_array, with_batch_columns
 
 SPACE, BETWEEN = 0x20, 0xFF
 #: Bytes of distinct units that are indexed at once.
-INDEX_BYTES = 1 << 19
+INDEX_BYTES = 1 << 18
 _NEVER = np.int64(1) << 40
 
 
@@ -245,7 +245,7 @@ def encode_pieces(docs: DataFrame, model: str | None = None, text: str = "text")
         ids, starts = _encode(texts, pieces, search)
         return {"pieces": pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(ids), mask=texts.is_null())}
 
-    return with_batch_columns(docs, "pieces array<int>", encode, text, 12_000_000)
+    return with_batch_columns(docs, "pieces array<int>", encode, text, 7_000_000)
 
 
 def decode_pieces(docs: DataFrame, model: str | None = None, pieces: str = "pieces") -> DataFrame:
