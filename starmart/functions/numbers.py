@@ -68,6 +68,6 @@ def whole_int(c: str | Column, trimmed: bool = False) -> Column:
     """
     x = parse_double(c, trimmed)
     return F.when(
-        (F.abs(x) <= F.lit(_INT_MAX)) & (x == F.floor(x)),
+        x.between(-_INT_MAX - 1, _INT_MAX) & (x == F.floor(x)),
         x.cast("long").cast("int"),
     )

@@ -8,6 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is not among the others'; a null key equals a null key."""
+    taken = others.select(*[F.col(k).alias(f"taken {k}") for k in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"taken {k}")) for k in keys]
+    return rows.join(taken, same, "left_anti")
+
+
 def keyed_upsert(
     target: DataFrame,
     delta: DataFrame,
@@ -28,14 +35,12 @@ def keyed_upsert(
     cols = target.columns
     delta = delta.select(*cols)
     if order_col is None:
-        kept = target.join(delta.select(*keys), keys, "left_anti")
-        return kept.unionByName(delta)
+        return without_keys(target, delta, keys).unionByName(delta)
     t = target.alias("t")
     d = delta.alias("d")
     # A delta row loses when the target holds the same key with a newer order.
-    newer = [F.col(f"t.{k}") == F.col(f"d.{k}") for k in keys] + [
+    newer = [F.col(f"t.{k}").eqNullSafe(F.col(f"d.{k}")) for k in keys] + [
         F.col(f"t.{order_col}") > F.col(f"d.{order_col}")
     ]
     winners = d.join(t, newer, "left_anti").select(*[F.col(f"d.{c}").alias(c) for c in cols])
-    kept = target.join(winners.select(*keys), keys, "left_anti")
-    return kept.unionByName(winners)
+    return without_keys(target, winners, keys).unionByName(winners)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from starmart.operators.dimensions import DIMENSION_OF_SOURCE, LINEAGE, dim_schema
 from starmart.operators.facts import FACT_SCHEMA
 from starmart.operators.quality import constraint_check, violations_total
-from starmart.operators.upsert import keyed_upsert
+from starmart.operators.upsert import keyed_upsert, without_keys
 from starmart.functions.times import parse_timestamp
 from starmart.operators.validate import REASON
 from starmart.plans.star import DIMENSION_SOURCES, RawSources, StarBuild
@@ -118,9 +118,12 @@ def stage_dimension_upsert(
     A row is replaced only by a record with a landing order not smaller.
     """
     buckets = buckets or dimension_buckets(store, table)
-    if whole:
+    if whole or store.version_path(table):
+        # Also a table published in one piece: its rows move into buckets here.
         affected = set(store.partitions(table))
         old = store.read(table)
+        if old is not None and LINEAGE not in old.columns:
+            old = old.withColumn(LINEAGE, F.lit(None).cast("long"))
     else:
         affected = {str(r[0]) for r in delta.select(key_bucket(key, buckets)).distinct().collect()}
         old = store.read_partitions(table, affected)
@@ -162,7 +165,8 @@ def stage_fact_upsert(store: TableStore, delta: DataFrame, run_id: str):
         if bad:
             raise LoadFailed(f"{bad} fact rows with a null price or freight value; nothing published")
 
-    if not store.partitions("fact_orders"):
+    in_one_piece = store.version_path("fact_orders") is not None
+    if not in_one_piece and not store.partitions("fact_orders"):
         # An empty fact: the delta is the whole new table, written once.
         new_parts = store.stage_partitions("fact_orders", checked, FACT_PARTITION)
         fail_on_nulls([f"{store.root}/fact_orders/{p}" for p in new_parts.values()])
@@ -171,14 +175,18 @@ def stage_fact_upsert(store: TableStore, delta: DataFrame, run_id: str):
     checked.write.mode("errorifexists").parquet(staged_path)
     fail_on_nulls([staged_path])
     staged = spark.read.parquet(staged_path)
-    keys = staged.select("fact_key")
+    if in_one_piece:
+        # Published without months: all rows are kept and written by month.
+        merged = keyed_upsert(store.read("fact_orders").withColumn(FACT_PARTITION, purchase_month()), staged, ["fact_key"])
+        return ("fact_orders", store.stage_partitions("fact_orders", merged, FACT_PARTITION), set(), FACT_SCHEMA)
+    keys = staged.select(F.col("fact_key").alias("new_key"))
     affected = {r[0] for r in staged.select(FACT_PARTITION).distinct().collect()}
     current = store.read("fact_orders").select("fact_key", _month_of_file().alias(FACT_PARTITION))
-    affected |= {r[0] for r in current.join(keys, "fact_key", "left_semi").select(FACT_PARTITION).distinct().collect()}
+    affected |= {r[0] for r in current.join(keys, F.col("fact_key").eqNullSafe(F.col("new_key")), "left_semi").select(FACT_PARTITION).distinct().collect()}
     old = store.read_partitions("fact_orders", affected)
     merged = staged
     if old is not None:
-        kept = old.withColumn(FACT_PARTITION, _month_of_file()).join(keys, "fact_key", "left_anti")
+        kept = without_keys(old.withColumn(FACT_PARTITION, _month_of_file()), staged, ["fact_key"])
         merged = kept.unionByName(staged)
     new_parts = store.stage_partitions("fact_orders", merged, FACT_PARTITION)
     return ("fact_orders", new_parts, affected, FACT_SCHEMA)
@@ -221,7 +229,7 @@ class _Run:
         store: TableStore,
         run_timestamp: dt.datetime | None,
         stop_before,
-        persist_sources: bool = True,
+        persist_sources: bool = False,
     ):
         self.raw = raw
         self.persist_sources = persist_sources
@@ -361,7 +369,7 @@ def run_load(
     store: TableStore,
     run_timestamp: dt.datetime | None = None,
     stop_before: str | None = None,
-    persist_sources: bool = True,
+    persist_sources: bool = False,
 ) -> RunResult:
     """Run the load once against a table store.
 
@@ -371,10 +379,9 @@ def run_load(
     whatever state a stop at that point leaves.
 
     Each validated source feeds two to four writes (quarantine, dimension or
-    semi join, dates, fact). `persist_sources` keeps it on the executors for
-    them, trading one local write for re-reading and re-validating the source;
-    for inputs far larger than the executors' disks, turn it off and let each
-    write re-read the column-pruned Parquet instead.
+    semi join, dates, fact), which read and validate the columns they need again.
+    `persist_sources` keeps the validated source on the executors instead; use it
+    only for inputs that fit on their disks.
     """
     if stop_before is not None and stop_before not in STEPS:
         raise ValueError(f"unknown step {stop_before!r}; one of {STEPS}")

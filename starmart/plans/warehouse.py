@@ -114,10 +114,7 @@ class TableStore:
             for name in self.files.list_names(self._log):
                 if not name.endswith(".json"):
                     continue
-                try:
-                    records = [json.loads(x) for x in self.files.read_text(f"{self._log}/{name}").splitlines() if x]
-                except ValueError:
-                    continue
+                records = [json.loads(x) for x in self.files.read_text(f"{self._log}/{name}").splitlines() if x]
                 for r in records:
                     heads[r["table"]] = r
                     self._seq = max(self._seq, int(r["seq"]))
@@ -283,5 +280,7 @@ class TableStore:
             return None
         try:
             return self.spark.read.parquet(self.log_path(name))
-        except AnalysisException:
-            return None
+        except AnalysisException as e:
+            if e.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # a folder without files
+                return None
+            raise

@@ -8,10 +8,8 @@ validation sees what the file held and quarantine can keep the raw row.
 from __future__ import annotations
 
 import logging
-import os
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -189,14 +187,8 @@ def read_source(
 
 
 def source_exists(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> bool:
-    path = source_path(source_dir, name, fmt)
-    if "://" not in path and not path.startswith("file:"):
-        return os.path.exists(path)
-    try:
-        spark.read.format(fmt).load(path).schema
-        return True
-    except AnalysisException:
-        return False
+    path = spark._jvm.org.apache.hadoop.fs.Path(source_path(source_dir, name, fmt))
+    return path.getFileSystem(spark._jsc.sc().hadoopConfiguration()).exists(path)
 
 
 def source_scan(spark: SparkSession, source_dir: str, name: str = "orders") -> DataFrame:

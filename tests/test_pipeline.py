@@ -206,3 +206,26 @@ def test_dimension_bucket_count_is_fixed_per_table(spark, full, workdir):
     assert len(TableStore(spark, workdir).partitions("dim_customer")) <= 3
     got = read_star(TableStore(spark, workdir))
     assert sorted(spark_rows(got["dim_customer"])) == star["dim_customer"]
+
+
+def test_upsert_into_a_star_published_in_one_piece_keeps_all_rows(spark, root, workdir):
+    from starmart.plans.pipeline import publish_checked, upsert_fact
+    from starmart.plans.star import StarBuild
+
+    raw = RawSources(spark, f"{root}/sf0.001")
+    store = TableStore(spark, workdir)
+    _, published = publish_checked(store, StarBuild(raw).tables())
+    assert published
+    rows = store.read("fact_orders").count()
+    upsert_fact(store, store.read("fact_orders").limit(1), "one")
+    assert store.read("fact_orders").count() == rows
+    run_load(raw, store)
+    assert store.read("fact_orders").count() == rows
+
+
+def test_null_keys_replace_each_other(spark):
+    from starmart.operators.upsert import keyed_upsert
+
+    old = spark.createDataFrame([(None, 1), ("a", 2)], "k string, v int")
+    new = spark.createDataFrame([(None, 3)], "k string, v int")
+    assert sorted(r.v for r in keyed_upsert(old, new, ["k"]).collect()) == [2, 3]
