@@ -13,7 +13,7 @@ from starmart.llm.lm_score import score_texts
 from starmart.llm.near_dedup import near_duplicates
 from starmart.llm.packing import pack_tokens
 from starmart.llm.quality_crf import learn_quality, score_quality
-from starmart.llm.sentence_pieces import decode_pieces, encode_pieces
+from starmart.llm.sentence_pieces import encode_pieces
 from starmart.llm.url_filter import judge_urls
 from starmart.llm.vector_search import top_inner_products
 
@@ -54,9 +54,8 @@ def documents_with_benchmark_passages(spark: SparkSession, folder: str) -> DataF
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives the text again."""
-    docs = decode_pieces(encode_pieces(table(spark, folder, "documents").select("doc_id", "text")))
-    same = F.replace("text", F.lit("\u2581"), F.lit(" ")).eqNullSafe(F.col("decoded"))
-    return docs.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), same.alias("round_trip"))
+    docs = encode_pieces(table(spark, folder, "documents").select("doc_id", "text"), verify=True)
+    return docs.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), "round_trip")
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -235,40 +235,57 @@ def _merged(unit: bytes, pieces: Pieces) -> list[int]:
     return [i for symbol in merge(unit.decode(), pieces.score)[0] for i in ([pieces.number[symbol]] if symbol in pieces.number else pieces.byte[list(symbol.encode())].tolist())]
 
 
-def encode_pieces(docs: DataFrame, model: str | None = None, text: str = "text") -> DataFrame:
-    """Add `pieces`, the ids of each text; a null text gives null and an empty one no ids."""
+class Speller:
+    """Turns ids back into texts."""
+
+    def __init__(self, pieces: Pieces):
+        self.width = np.array([*map(len, pieces.data)])
+        self.begins, self.pool = np.cumsum(self.width) - self.width, np.frombuffer(b"".join(pieces.data), np.uint8)
+
+    def texts(self, ids: np.ndarray, starts: np.ndarray) -> list[str]:
+        """The text of each slice `ids[starts[i]:starts[i + 1]]`."""
+        n = self.width[ids]
+        ends = np.concatenate([[0], np.cumsum(n)])
+        made = self.pool[np.arange(ends[-1]) + np.repeat(self.begins[ids] - ends[:-1], n)].tobytes()
+        stops = ends[starts].tolist()
+        return [made[a + (made[a:a + 1] == b" " and b > a):b].decode("utf-8", "replace") for a, b in zip(stops[:-1], stops[1:], strict=True)]
+
+
+def encode_pieces(docs: DataFrame, model: str | None = None, text: str = "text", verify: bool = False) -> DataFrame:
+    """Add `pieces`, the ids of each text; a null text gives null and an empty one no ids.
+
+    With `verify`, the ids are decoded again on the spot, and `round_trip` says
+    whether that gave the text, with a space for each U+2581.
+    """
     pieces = Pieces.load(model or default_model())
-    search = PieceSearch(pieces)
+    search, speller = PieceSearch(pieces), Speller(pieces)
 
     def encode(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         texts = batch.column(batch.schema.get_field_index(text))
         ids, starts = _encode(texts, pieces, search)
-        return {"pieces": pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(ids), mask=texts.is_null())}
+        out = {"pieces": pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(ids), mask=texts.is_null())}
+        if verify:
+            plain = [(t or "").replace("▁", " ") for t in texts.to_pylist()]
+            out["round_trip"] = pa.array([a == b for a, b in zip(speller.texts(ids, starts), plain, strict=True)])
+        return out
 
-    return with_batch_columns(docs, "pieces array<int>", encode, text, 7_000_000)
+    return with_batch_columns(docs, "pieces array<int>" + ", round_trip boolean" * verify, encode, text, 7_000_000)
 
 
 def decode_pieces(docs: DataFrame, model: str | None = None, pieces: str = "pieces") -> DataFrame:
     """Add `decoded`, the text that the ids stand for.
 
-    This is the encoded text, with a space for each U+2581. Null ids count as
-    none, and bytes that form no character become U+FFFD.
+    This is the encoded text, with a space for each U+2581. A null list gives null,
+    null ids count as none, and bytes that form no character become U+FFFD.
     """
-    data = Pieces.load(model or default_model()).data
-    width = np.array([*map(len, data)])
-    begins, pool = np.cumsum(width) - width, np.frombuffer(b"".join(data), np.uint8)
+    speller = Speller(Pieces.load(model or default_model()))
 
     def decode(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         lists = batch.column(batch.schema.get_field_index(pieces))
-        ids = lists.flatten().drop_null().to_numpy(zero_copy_only=False) if lists.flatten().null_count == 0 else None
-        if ids is None:
-            texts = [None if x is None else b"".join(data[i] for i in x if i is not None) for x in lists.to_pylist()]
-        else:
-            n = width[ids]
-            ends = np.cumsum(n)
-            made = pool[np.arange(n.sum()) + np.repeat(begins[ids] - (ends - n), n)].tobytes()
-            stops = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))])]
-            texts = [made[a:b] if v else None for a, b, v in zip(stops[:-1], stops[1:], lists.is_valid().to_pylist(), strict=True)]
-        return {"decoded": pa.array([None if t is None else t[t[:1] == b" ":].decode("utf-8", "replace") for t in texts], pa.string())}
+        own = [[i for i in x or () if i is not None] for x in lists.to_pylist()] if lists.flatten().null_count else None
+        ids = lists.flatten().to_numpy(zero_copy_only=False) if own is None else np.array([i for x in own for i in x], np.int64)
+        sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False) if own is None else np.array([*map(len, own)])
+        texts = speller.texts(ids, np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64))
+        return {"decoded": pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))}
 
     return with_batch_columns(docs, "decoded string", decode)

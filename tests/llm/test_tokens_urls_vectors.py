@@ -26,9 +26,9 @@ def docs(spark):
 
 def test_pieces_are_those_of_the_library(docs):
     library = sentencepiece.SentencePieceProcessor(model_file=default_model())
-    for r in decode_pieces(encode_pieces(docs)).collect():
+    for r in decode_pieces(encode_pieces(docs, verify=True)).collect():
         assert r.pieces == (None if r.text is None else library.encode(r.text)), r.text
-        assert r.decoded == r.text
+        assert r.decoded == r.text and r.round_trip
 
 
 def test_packed_sequences_give_every_text_back(docs):
