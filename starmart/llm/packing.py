@@ -89,8 +89,8 @@ def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
 def _token_ids(texts: pa.Array, encoding: tiktoken.Encoding) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in order, and where each text begins.
 
-    The pattern always splits before a space that a word follows, before white
-    space that follows a word, and after a line end that a word follows. So distinct
+    The pattern always splits before the last white space in front of a word, before
+    white space that follows a word, and after a line end in front of a word. So distinct
     parts are encoded once, in one text with a line end after each.
     """
     texts = pc.fill_null(one_array(texts), "").cast(pa.large_binary())
@@ -101,7 +101,7 @@ def _token_ids(texts: pa.Array, encoding: tiktoken.Encoding) -> tuple[np.ndarray
     bounds = bounds - bounds[0]
     space, word = (np.array([c in chosen for c in range(256)])[data] for chosen in (_SPACES, _SURE))
     new = np.zeros(len(data), bool)
-    new[:-1] = (data[:-1] == 0x20) & word[1:]
+    new[:-1] = space[:-1] & word[1:]
     new[1:] |= space[1:] & ~space[:-1] & (data[:-1] < 0x80) | (data[:-1] == 0x0A) & word[1:]
     new[bounds[:-1][np.diff(bounds) > 0]] = True
     cuts = np.append(np.flatnonzero(new), len(data))
