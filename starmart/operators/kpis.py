@@ -105,12 +105,13 @@ def orders_by_state(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
 def orders_by_state_approx(fact: DataFrame, dim_customer: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct orders per state with HyperLogLog++.
 
-    No exact distinct is taken: each task keeps one small sketch per state, so
-    the shuffle is a few kilobytes whatever the fact size. With rsd=0.01 the
-    estimate stays well within 5% of the exact count.
+    Each task keeps one small sketch per state, so that shuffle is a few
+    kilobytes whatever the fact size; items are reduced to their orders before
+    customers are joined. With rsd=0.01 the estimate stays well within 5% of
+    the exact count.
     """
     return (
-        fact.select("order_id", "customer_id")
+        _order_customers(fact)
         .join(dim_customer.select("customer_id", "customer_state"), "customer_id")
         .groupBy("customer_state")
         .agg(F.approx_count_distinct("order_id", rsd).cast("double").alias("approx_total_orders"))

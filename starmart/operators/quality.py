@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -96,21 +97,20 @@ def violations_total(report: DataFrame) -> int:
 def foreign_key_orphans(fact: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
     """Fact rows whose non-null reference matches no dimension row.
 
-    One anti join per reference; null references are not orphans.
+    Each fact row is turned into one row per reference, so the fact is read
+    once and one anti join looks all references up; null references are not
+    orphans.
     """
-    parts = []
-    for name, fcol, dim, key in REFERENCES:
-        refs = fact.select("fact_key", F.col(fcol).alias("__ref")).filter(F.col("__ref").isNotNull())
-        keys = dims[dim].select(F.col(key).alias("__ref"))
-        parts.append(
-            refs.join(keys, "__ref", "left_anti").select(
-                "fact_key", F.lit(name).alias("reference"), F.col("__ref").cast("string").alias("value")
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    references = F.array(
+        *[F.struct(F.lit(name).alias("reference"), F.col(c).cast("string").alias("value")) for name, c, _, _ in REFERENCES]
+    )
+    refs = fact.select("fact_key", F.inline(references)).filter(F.col("value").isNotNull())
+    keys = [
+        dims[dim].select(F.lit(name).alias("reference"), F.col(key).cast("string").alias("value"))
+        for name, _, dim, key in REFERENCES
+    ]
+    known = reduce(DataFrame.unionByName, keys)
+    return refs.join(known, ["reference", "value"], "left_anti").select("fact_key", "reference", "value")
 
 
 def reason_counts(quarantine: DataFrame, by: Sequence[str] = ("source_table", "quarantine_reason")) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.times import format_timestamp
 from starmart.functions.text import strip
-from starmart.operators import kpis
+from starmart.operators import kpis, reports
 from starmart.operators.clean import clean
 from starmart.operators.dedup import latest_by_key
 from starmart.operators.dimensions import purchase_dates as distinct_purchase_dates
@@ -279,3 +279,33 @@ def payments_against_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per order of the full-load fact, payments received against price plus freight."""
     star = _star(spark, source_dir)
     return kpis.payment_reconciliation(star.fact(), star.cleaned("payments"))
+
+
+# ---- further reports on the star --------------------------------------------
+def seller_review_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean review score and number of reviews per seller over delivered orders."""
+    return reports.review_scores_by_seller(_star(spark, source_dir).fact(), read_source(spark, source_dir, "reviews"))
+
+
+def route_delivery_promises(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller state and customer state: shipments, late ones, mean days late."""
+    star = _star(spark, source_dir)
+    return reports.delivery_promises(star.fact(), star.cleaned("orders"), star.dim_customer, star.dim_seller)
+
+
+def buyer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many first-time buyers of each month buy again later, and what they spend."""
+    star = _star(spark, source_dir)
+    return reports.customer_cohorts(star.fact(), star.dim_customer)
+
+
+def product_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products repeatedly bought in one order, with their lift over chance."""
+    return reports.products_bought_together(_star(spark, source_dir).fact())
+
+
+def address_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every address a customer or seller had, with the extracts it was valid for."""
+    star = _star(spark, source_dir)
+    customers = reports.address_history(star.cleaned("customers"), "customer")
+    return customers.unionByName(reports.address_history(star.cleaned("sellers"), "seller"))

@@ -349,6 +349,62 @@ UNION ALL SELECT 'payments', CAST(count(*) AS BIGINT) FROM raw_payments
 UNION ALL SELECT 'sellers', CAST(count(*) AS BIGINT) FROM raw_sellers
 UNION ALL SELECT 'reviews', CAST(count(*) AS BIGINT) FROM raw_reviews"""
 
+# ---- further reports on the star ---------------------------------------------
+SELLER_REVIEW_SCORES_SQL = f"""
+WITH reviews AS (
+  SELECT DISTINCT {s(m('review_id'))} AS review_id, {s(m('order_id'))} AS order_id, {whole(m('review_score'))} AS score
+  FROM raw_reviews),
+parts AS (SELECT DISTINCT order_id, seller_id FROM {_FACT} WHERE order_status = 'delivered')
+SELECT seller_id, floor(CAST(sum(score) AS DOUBLE) * 100 / count(*) + 0.5) / 100 AS mean_score, count(*) AS review_count
+FROM reviews JOIN parts USING (order_id) WHERE score IN (1, 2, 3, 4, 5) GROUP BY seller_id"""
+
+ROUTE_DELIVERY_PROMISES_SQL = f"""
+WITH shipments AS (
+  SELECT DISTINCT f.order_id, f.seller_id, f.customer_id,
+         CAST(o.order_delivered_customer_date AS DATE) - CAST(o.order_estimated_delivery_date AS DATE) AS late
+  FROM {_FACT} f JOIN {_ORDERS_LATEST} o ON f.order_id = o.order_id WHERE f.order_status = 'delivered')
+SELECT s.seller_state, c.customer_state, count(*) AS shipments, count(*) FILTER (late > 0) AS late_shipments, avg(late) AS mean_days_late
+FROM shipments p JOIN {_DIM_C} c ON p.customer_id = c.customer_id JOIN {_DIM_S} s ON p.seller_id = s.seller_id
+WHERE late IS NOT NULL GROUP BY ALL"""
+
+BUYER_COHORTS_SQL = f"""
+WITH bought AS (
+  SELECT c.customer_unique_id AS person, CAST(date_trunc('month', f.order_purchase_timestamp) AS DATE) AS month, f.price
+  FROM {_FACT} f JOIN {_DIM_C} c ON f.customer_id = c.customer_id
+  WHERE f.order_status = 'delivered' AND f.order_purchase_timestamp IS NOT NULL),
+firsts AS (SELECT person, min(month) AS cohort_month FROM bought GROUP BY person),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM firsts GROUP BY cohort_month)
+SELECT cohort_month, date_diff('month', cohort_month, month) AS months_since, count(DISTINCT person) AS buyers,
+       sum(price) AS revenue, any_value(cohort_size) AS cohort_size
+FROM bought JOIN firsts USING (person) JOIN sizes USING (cohort_month) GROUP BY ALL"""
+
+PRODUCT_PAIRS_SQL = f"""
+WITH lines AS (SELECT DISTINCT order_id, product_id FROM {_FACT}),
+sold AS (SELECT product_id, count(*) AS n FROM lines GROUP BY product_id),
+pairs AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_both
+  FROM lines a JOIN lines b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY ALL HAVING count(*) >= 2)
+SELECT product_a, product_b, orders_both, a.n AS orders_a, b.n AS orders_b,
+       orders_both * (SELECT count(DISTINCT order_id) FROM lines) / (a.n * b.n) AS lift
+FROM pairs JOIN sold a ON product_a = a.product_id JOIN sold b ON product_b = b.product_id"""
+
+
+def _addresses(table: str, dimension: str) -> str:
+    """Address of every id as of every extract, folded into stretches of equal ones."""
+    return f"""
+SELECT '{dimension}' AS dimension, id, min(r) AS valid_from, nullif(max(r), any_value(last_r)) AS valid_to, zip, city, state
+FROM (
+  SELECT *, r - row_number() OVER (PARTITION BY id, zip, city, state ORDER BY r) AS stretch, max(r) OVER () AS last_r
+  FROM (
+    SELECT {dimension}_id AS id, r, {whole(f'{dimension}_zip_code_prefix')} AS zip,
+           {dimension}_city AS city, {dimension}_state AS state
+    FROM {cleaned(table)} c JOIN (SELECT DISTINCT batch_id AS r FROM {table}) e ON c.batch_id <= e.r
+    QUALIFY row_number() OVER (PARTITION BY {dimension}_id, r ORDER BY row_seq DESC) = 1))
+GROUP BY id, zip, city, state, stretch"""
+
+
+ADDRESS_RANGES_SQL = f"{_addresses('raw_customers', 'customer')} UNION ALL {_addresses('raw_sellers', 'seller')}"
+
 # Job name in `jobs` -> the SQL stating its result.
 SQL_BY_JOB = {
     "raw_orders_scan": RAW_ORDERS_SCAN_SQL,
@@ -384,4 +440,9 @@ SQL_BY_JOB = {
     "advanced_mark": ADVANCED_MARK_SQL,
     "raw_source_counts": RAW_SOURCE_COUNTS_SQL,
     "payments_against_items": PAYMENTS_AGAINST_ITEMS_SQL,
+    "seller_review_scores": SELLER_REVIEW_SCORES_SQL,
+    "route_delivery_promises": ROUTE_DELIVERY_PROMISES_SQL,
+    "buyer_cohorts": BUYER_COHORTS_SQL,
+    "product_pairs": PRODUCT_PAIRS_SQL,
+    "address_ranges": ADDRESS_RANGES_SQL,
 }
