@@ -7,6 +7,8 @@ returns what it wrote, read back from the store.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from starmart.operators import kpis
 from starmart.operators.dimensions import DIMENSION_OF_SOURCE, LINEAGE, dim_columns, dim_schema
 from starmart.operators.upsert import keyed_upsert
 from starmart.operators.validate import REASON
-from starmart.plans.incremental import IncrementalHistory, replay_extracts
+from starmart.plans.incremental import IncrementalHistory, extract_count, replay_extracts, rows_gained
 from starmart.plans.pipeline import (
     AUDIT_SOURCES,
     RunStopped,
@@ -211,6 +213,14 @@ def revenue_by_month_after_runs(spark: SparkSession, source_dir: str) -> DataFra
     return kpis.revenue_by_month(h.final_fact(), h.final_dim_date())
 
 
+def late_rows_regained(spark: SparkSession, source_dir: str, lookback_days: int = 180) -> DataFrame:
+    """Fact rows that the runs would gain or correct by re-reading orders from before the mark."""
+    runs = extract_count(spark, source_dir, ("orders", "items"))
+    plain = IncrementalHistory(spark, source_dir, runs)
+    looking_back = IncrementalHistory(spark, source_dir, runs, dt.timedelta(days=lookback_days))
+    return rows_gained(looking_back.final_fact(), plain.final_fact())
+
+
 def checked_star_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Constraint report of a full-load star, which is published only if clean.
 
