@@ -3,9 +3,10 @@
 One run reads the sources, validates and cleans them, upserts the three
 dimensions, then loads the orders purchased after the saved watermark with
 their items into the date dimension and the fact, saves the new mark and
-appends one audit row per source. Commit order is dimensions, dates, fact,
-mark, audit; each table write is all or nothing, and the mark is saved only
-after the fact, so a run stopped anywhere can simply be started again.
+appends one audit row per source. All tables are staged and their constraints
+checked before the first one is published. Commit order is dimensions, dates,
+fact, mark, audit; each table write is all or nothing, and the mark is saved
+only after the fact, so a run stopped anywhere can simply be started again.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from collections.abc import Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -25,7 +27,7 @@ from starmart.operators.facts import FACT_SCHEMA
 from starmart.operators.quality import constraint_check, violations_total
 from starmart.operators.upsert import keyed_upsert, without_keys
 from starmart.functions.times import parse_timestamp
-from starmart.operators.validate import REASON
+from starmart.operators.validate import REASON, RULES, RuleSet
 from starmart.plans.star import DIMENSION_SOURCES, RawSources, StarBuild
 from starmart.plans.warehouse import TableStore
 from starmart.plans.watermark import load_watermark, save_watermark
@@ -56,7 +58,22 @@ class RunStopped(RuntimeError):
 
 
 class LoadFailed(RuntimeError):
-    """Raised when the fact fails its checks; nothing after it is published."""
+    """Raised when staged tables break a constraint; nothing is published."""
+
+
+def refuse_violations(store: TableStore, staged: Mapping[str, Collection[str]]) -> None:
+    """Check staged tables (name -> folders below the table's) against the star's constraints."""
+    written = {
+        name: store.spark.read.schema(STAR_TABLES[name]).parquet(*[f"{store.root}/{name}/{f}" for f in folders])
+        for name, folders in staged.items()
+        if folders
+    }
+    if not written:
+        return
+    broken = constraint_check(written).filter(F.col("violations") > 0).collect()
+    if broken:
+        found = ", ".join(f"{r.table_name} {r.constraint}: {r.violations}" for r in broken)
+        raise LoadFailed(f"constraints broken, nothing published: {found}")
 
 
 @dataclass
@@ -108,6 +125,7 @@ def stage_dimension_upsert(
     delta: DataFrame,
     whole: bool,
     buckets: int | None = None,
+    ordered: bool = True,
 ):
     """Stage a dimension upsert; return the change for `commit_partition_sets`.
 
@@ -115,7 +133,8 @@ def stage_dimension_upsert(
     (nothing is deleted: rows absent from the delta stay). Otherwise only the
     buckets of the delta's keys are read, merged and rewritten; the list of
     buckets (at most `buckets` values) is the only thing collected.
-    A row is replaced only by a record with a landing order not smaller.
+    A row is replaced only by a record with a landing order not smaller, or, not
+    `ordered` (the landing orders of two deliveries cannot be compared), always.
     """
     buckets = buckets or dimension_buckets(store, table)
     if whole or store.version_path(table):
@@ -129,7 +148,7 @@ def stage_dimension_upsert(
         old = store.read_partitions(table, affected)
     if old is None:
         old = store.spark.createDataFrame([], STAR_TABLES[table])
-    merged = keyed_upsert(old, delta, [key], order_col=LINEAGE).withColumn(DIM_PARTITION, key_bucket(key, buckets))
+    merged = keyed_upsert(old, delta, [key], order_col=LINEAGE if ordered else None).withColumn(DIM_PARTITION, key_bucket(key, buckets))
     new_parts = store.stage_partitions(table, merged, DIM_PARTITION)
     return (table, new_parts, affected | set(new_parts), STAR_TABLES[table], {"buckets": buckets})
 
@@ -151,29 +170,22 @@ def stage_fact_upsert(store: TableStore, delta: DataFrame, run_id: str):
     months whose key is not in the delta are kept, and the months are written
     anew; every other month keeps its folder. Only the month lists (bounded by
     the calendar) come back to the driver. The delta is staged first (into an
-    empty fact it is written directly) and its null prices and freight values
-    are counted on the staged files; any such row fails the load before
-    anything is published.
+    empty fact it is written directly) and its constraints are checked on the
+    staged files; since rows are replaced by key, a clean delta keeps a clean
+    fact clean.
     """
     spark = store.spark
     checked = delta.withColumn(FACT_PARTITION, purchase_month())
-    null_money = F.col("price").isNull() | F.col("freight_value").isNull()
-
-    def fail_on_nulls(paths: list[str]) -> None:
-        # Counted on the staged files, which only the price and freight columns are read from.
-        bad = spark.read.parquet(*paths).filter(null_money).count() if paths else 0
-        if bad:
-            raise LoadFailed(f"{bad} fact rows with a null price or freight value; nothing published")
 
     in_one_piece = store.version_path("fact_orders") is not None
     if not in_one_piece and not store.partitions("fact_orders"):
         # An empty fact: the delta is the whole new table, written once.
         new_parts = store.stage_partitions("fact_orders", checked, FACT_PARTITION)
-        fail_on_nulls([f"{store.root}/fact_orders/{p}" for p in new_parts.values()])
+        refuse_violations(store, {"fact_orders": new_parts.values()})
         return ("fact_orders", new_parts, set(), FACT_SCHEMA)
     staged_path = f"{store.root}/_staging/{run_id}/fact_delta"
     checked.write.mode("errorifexists").parquet(staged_path)
-    fail_on_nulls([staged_path])
+    refuse_violations(store, {"fact_orders": [f"../_staging/{run_id}/fact_delta"]})
     staged = spark.read.parquet(staged_path)
     if in_one_piece:
         # Published without months: all rows are kept and written by month.
@@ -230,8 +242,10 @@ class _Run:
         run_timestamp: dt.datetime | None,
         stop_before,
         persist_sources: bool = False,
+        rules: Mapping[str, RuleSet] = RULES,
     ):
         self.raw = raw
+        self.rules = rules
         self.persist_sources = persist_sources
         self.store = store
         self.spark = store.spark
@@ -289,10 +303,10 @@ class _Run:
         """Quarantine one dimension source and stage its refreshed table."""
         self.quarantine_and_count(build, source)
         table, key = DIMENSION_OF_SOURCE[source]
-        return stage_dimension_upsert(self.store, table, key, build.dimension(source, lineage=True), whole=True)
+        return stage_dimension_upsert(self.store, table, key, build.dimension(source, lineage=True), whole=True, ordered=self.raw.fmt != "csv")
 
-    def refresh_dimensions(self, build: StarBuild, with_orders: bool = False, sources=DIMENSION_SOURCES) -> None:
-        """Quarantine, clean and upsert the three dimensions; publish them together.
+    def stage_dimensions(self, build: StarBuild, with_orders: bool = False, sources=DIMENSION_SOURCES) -> list:
+        """Quarantine, clean and stage the dimensions; return the changes to commit together.
 
         The three sources (and, with `with_orders`, the order quarantine) are
         independent Spark jobs, submitted concurrently so small sources do not
@@ -305,7 +319,7 @@ class _Run:
             changes = [f.result() for f in staged]
             if with_orders:
                 orders.result()
-        self.store.commit_partition_sets(changes)
+        return changes
 
     def run(self) -> RunResult:
         try:
@@ -316,35 +330,29 @@ class _Run:
     def _run(self) -> RunResult:
         init_star(self.store)
         mark = load_watermark(self.store)
-        build = StarBuild(self.raw, mark)
+        build = StarBuild(self.raw, mark, self.rules)
 
         self.step("dimensions")
-        self.refresh_dimensions(build, with_orders=True)
+        dimensions = self.stage_dimensions(build, with_orders=True)
+        staged = {change[0]: change[1].values() for change in dimensions}
 
         new_mark = mark
         if self.counts["orders"][1] > 0:
             # Items first (the fact reads them); then the date dimension and the
-            # fact are staged concurrently. Commits stay in order: dates, fact.
+            # fact are staged concurrently.
             self.quarantine_and_count(build, "items")
+            dates = keyed_upsert(self.store.read("dim_date"), build.dim_date, ["date_key"])
             with ThreadPoolExecutor(max_workers=2) as pool:
-                dates = pool.submit(
-                    lambda: self.store.stage(
-                        "dim_date", keyed_upsert(self.store.read("dim_date"), build.dim_date, ["date_key"])
-                    )
-                )
-                fact = pool.submit(stage_fact_upsert, self.store, build.fact(), self.run_id)
-                dates_path = dates.result()
-                try:
-                    self.step("dates")
-                    self.store.commit({"dim_date": dates_path})
-                    self.step("fact")
-                finally:
-                    fact_exc = fact.exception()
-                fact_change = fact.result() if fact_exc is None else None
-                if fact_exc is not None:
-                    raise fact_exc
+                dates_staged = pool.submit(self.store.stage, "dim_date", dates)
+                fact_staged = pool.submit(stage_fact_upsert, self.store, build.fact(), self.run_id)
+                dates_path, fact = dates_staged.result(), fact_staged.result()
+            refuse_violations(self.store, {**staged, "dim_date": [dates_path.rsplit("/", 1)[-1]]})
+            self.store.commit_partition_sets(dimensions)
+            self.step("dates")
+            self.store.commit({"dim_date": dates_path})
+            self.step("fact")
             self.step("fact_commit")
-            self.store.commit_partition_sets([fact_change])
+            self.store.commit_partition_sets([fact])
             # The staged delta was made by this run and is now merged into the fact.
             self.store.files.delete_tree(f"{self.store.root}/_staging/{self.run_id}")
             if self.latest_purchase is not None:
@@ -352,6 +360,8 @@ class _Run:
                 if mark is not None and new_mark < mark:
                     new_mark = mark
         else:
+            refuse_violations(self.store, staged)
+            self.store.commit_partition_sets(dimensions)
             self.counts["items"] = (0, 0, 0)
 
         self.step("watermark")
@@ -370,13 +380,16 @@ def run_load(
     run_timestamp: dt.datetime | None = None,
     stop_before: str | None = None,
     persist_sources: bool = False,
+    rules: Mapping[str, RuleSet] = RULES,
 ) -> RunResult:
     """Run the load once against a table store.
 
     The first run (no saved mark) is a full load. Later runs re-read and upsert
     the dimensions in full and load only orders purchased strictly after the
     saved mark. `stop_before` stops the run before one of `STEPS`, leaving
-    whatever state a stop at that point leaves.
+    whatever state a stop at that point leaves. `rules` replaces the built-in
+    validation rules per source. Tables that break a constraint fail the load
+    (`LoadFailed`) before anything but the quarantine is written.
 
     Each validated source feeds two to four writes (quarantine, dimension or
     semi join, dates, fact), which read and validate the columns they need again.
@@ -385,7 +398,7 @@ def run_load(
     """
     if stop_before is not None and stop_before not in STEPS:
         raise ValueError(f"unknown step {stop_before!r}; one of {STEPS}")
-    return _Run(raw, store, run_timestamp, stop_before, persist_sources).run()
+    return _Run(raw, store, run_timestamp, stop_before, persist_sources, rules).run()
 
 
 
@@ -401,16 +414,14 @@ def refresh_dimensions(
     init_star(store)
     r = _Run(raw, store, None, None)
     try:
-        r.refresh_dimensions(StarBuild(raw, None), sources=sources)
+        changes = r.stage_dimensions(StarBuild(raw, None), sources=sources)
+        refuse_violations(store, {change[0]: change[1].values() for change in changes})
+        store.commit_partition_sets(changes)
     finally:
         r.release()
     return r.counts
 
 
-class ConstraintViolation(RuntimeError):
-    """Raised when staged star tables break a constraint; nothing is published."""
-
-
 def publish_checked(store: TableStore, tables: dict[str, DataFrame]) -> tuple[DataFrame, bool]:
     """Stage star tables, check their constraints, and publish them only if clean.
 

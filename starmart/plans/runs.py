@@ -8,6 +8,7 @@ returns what it wrote, read back from the store.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from starmart.operators import kpis
 from starmart.operators.dimensions import DIMENSION_OF_SOURCE, LINEAGE, dim_columns, dim_schema
 from starmart.operators.upsert import keyed_upsert
-from starmart.operators.validate import REASON
+from starmart.operators.validate import REASON, RULES, RuleSet
 from starmart.plans.incremental import IncrementalHistory, extract_count, replay_extracts, rows_gained
 from starmart.plans.pipeline import (
     AUDIT_SOURCES,
@@ -40,21 +41,31 @@ def _store(spark: SparkSession, purpose: str) -> TableStore:
     return TableStore(spark, new_workspace(spark, purpose), new=True)
 
 
-def _full_load(spark: SparkSession, source_dir: str, purpose: str) -> TableStore:
+# A stricter load: categories, cities and approval times required, no item under 10.
+STRICT_RULES = {
+    **RULES,
+    "customers": replace(RULES["customers"], required=(*RULES["customers"].required, "customer_city")),
+    "products": RuleSet(required=("product_id", "product_category_name")),
+    "orders": RuleSet(required=(*RULES["orders"].required, "order_approved_at")),
+    "items": replace(RULES["items"], amount_min=10.0, amount_reason="Price less than 10.0 or invalid"),
+}
+
+
+def _full_load(spark: SparkSession, source_dir: str, purpose: str, fmt: str = "parquet", rules=RULES) -> TableStore:
     store = _store(spark, purpose)
-    run_load(RawSources(spark, source_dir), store)
+    run_load(RawSources(spark, source_dir, fmt=fmt), store, rules=rules)
     return store
 
 
 # ---- the full load and what it wrote ---------------------------------------
-def full_load_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+def full_load_fact(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
     """Run a first (full) load; return the fact table as written."""
-    return read_star(_full_load(spark, source_dir, "full-load"))["fact_orders"]
+    return read_star(_full_load(spark, source_dir, "full-load", fmt))["fact_orders"]
 
 
-def full_load_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+def full_load_quarantine(spark: SparkSession, source_dir: str, rules=RULES) -> DataFrame:
     """Rows a full load quarantined: source_table, row_seq, reason."""
-    store = _full_load(spark, source_dir, "quarantine")
+    store = _full_load(spark, source_dir, "quarantine", rules=rules)
     parts = []
     for s in AUDIT_SOURCES:
         q = read_quarantine(store, s)
@@ -66,6 +77,11 @@ def full_load_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
+def strict_load_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows that a full load under `STRICT_RULES` quarantined."""
+    return full_load_quarantine(spark, source_dir, STRICT_RULES)
+
+
 def full_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five audit rows a full load appends."""
     return read_audit(_full_load(spark, source_dir, "audit"))

@@ -7,6 +7,7 @@ Catalyst sees whole plans and prunes columns and pushes filters into the scans.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -22,7 +23,7 @@ from starmart.operators.dimensions import (
     project_dimension,
 )
 from starmart.operators.facts import active_items, build_fact
-from starmart.operators.validate import REASON, accepted, validate
+from starmart.operators.validate import REASON, RULES, RuleSet, accepted, validate
 from starmart.sources.raw import read_source
 
 DIMENSION_SOURCES = ("customers", "products", "sellers")
@@ -76,16 +77,21 @@ class StarBuild:
     """One run's star as lazy DataFrames.
 
     mark: the saved watermark in force (None for a full load).
+    rules: validation rules per source; a source without any accepts every row.
     """
 
     raw: RawSources
     mark: str | None = None
+    rules: Mapping[str, RuleSet] = field(default_factory=lambda: RULES)
     _cache: dict = field(default_factory=dict)
 
     def source(self, name: str) -> DataFrame:
         return self.raw.read(name)
 
     # ---- per-source validation and cleaning -------------------------------
+    def _validate(self, df: DataFrame, name: str) -> DataFrame:
+        return validate(df, self.rules.get(name, RuleSet()))
+
     def tagged(self, name: str) -> DataFrame:
         """Rows read by this run after its filters, with their reason."""
         if name not in self._cache:
@@ -97,7 +103,7 @@ class StarBuild:
                 df = active_items(self.source("payments"), self.cleaned("orders"))
             else:
                 df = self.source(name)
-            self._cache[name] = validate(df, name)
+            self._cache[name] = self._validate(df, name)
         return self._cache[name]
 
     def cleaned(self, name: str) -> DataFrame:
@@ -145,7 +151,7 @@ class StarBuild:
             return self.cleaned("items")
         items = self.source("items")
         unpadded = items.filter(F.col("order_id") == strip("order_id"))
-        return clean(accepted(validate(unpadded, "items")), "items")
+        return clean(accepted(self._validate(unpadded, "items")), "items")
 
     def fact(self, default_date_key: int | None = None) -> DataFrame:
         return build_fact(self.cleaned("orders"), self.fact_items(), default_date_key=default_date_key)

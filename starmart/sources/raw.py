@@ -8,7 +8,10 @@ validation sees what the file held and quarantine can keep the raw row.
 from __future__ import annotations
 
 import logging
+import re
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -144,6 +147,38 @@ def normalize_missing(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+# CSV as delivered: a header line, quotes doubled inside quotes, line breaks kept in
+# quoted values, every value as text with its white space. A file whose header
+# differs from the first file's is refused instead of read by position.
+CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "inferSchema": "false", "enforceSchema": "false"}
+
+# Rows that one task can read are numbered below 2^33 by Spark.
+_ROWS_PER_TASK = 1 << 33
+
+
+def landing_order(df: DataFrame, files: list[str]) -> DataFrame:
+    """Add `row_seq`: rows of later files, by name, and rows further down in a file come later.
+
+    Each file must be read by one task, as CSV with line breaks in values is;
+    deliver large sources in many files. The numbers order the rows of one
+    read; they are not comparable with those of another delivery.
+    """
+    # Spark writes one and the same file as `file:///a` in listings and `file:/a` in rows.
+    scheme = r"^[^:/]+:/+"
+    place = F.monotonically_increasing_id() % F.lit(_ROWS_PER_TASK)
+    placed = df.withColumn("__place", place).withColumn(
+        "__file", F.regexp_replace(F.col("_metadata.file_path"), scheme, "")
+    )
+    # The list of files is no larger than the listing every scan already holds.
+    names = [re.sub(scheme, "", f) for f in sorted(files, key=unquote)]
+    ranks = df.sparkSession.createDataFrame(list(enumerate(names)), "__rank long, __file string")
+    return (
+        placed.join(F.broadcast(ranks), "__file", "left")
+        .withColumn("row_seq", F.col("__rank") * F.lit(_ROWS_PER_TASK) + F.col("__place"))
+        .drop("__file", "__rank", "__place")
+    )
+
+
 def read_source(
     spark: SparkSession,
     source_dir: str,
@@ -160,7 +195,8 @@ def read_source(
     catalog column stays absent, so validation can reject the source for it.
     `max_batch` reads the source as it stood at that extract (batch_id <= n);
     `min_batch` reads only the extracts from that one on (batch_id >= n).
-    CSV files are read with a header and every column as text. An unknown
+    CSV files are read with a header and every column as text; where they carry
+    no `row_seq`, the order of files and rows stands in for it. An unknown
     source name raises ValueError; a missing file raises FileNotFoundError.
     """
     if name not in SOURCES:
@@ -170,8 +206,9 @@ def read_source(
     if not source_exists(spark, source_dir, name, fmt):
         raise FileNotFoundError(path)
     if fmt == "csv":
-        opts = {"header": "true", "escape": '"', "inferSchema": "false", **csv_options}
-        df = spark.read.options(**opts).csv(path)
+        df = spark.read.options(**{**CSV_OPTIONS, **csv_options}).csv(path)
+        if src.has_row_seq and "row_seq" not in df.columns:
+            df = landing_order(df, df.inputFiles())
         for c in src.landing_columns:
             if c in df.columns:
                 df = df.withColumn(c, F.col(c).cast("int" if c == "batch_id" else "long"))
@@ -196,22 +233,61 @@ def source_scan(spark: SparkSession, source_dir: str, name: str = "orders") -> D
     return read_source(spark, source_dir, name)
 
 
-def seven_source_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+ALL_SOURCES = ("customers", "orders", "items", "products", "payments", "sellers", "reviews")
+
+
+def _present_sources(spark: SparkSession, source_dir: str, fmt: str) -> list[str]:
+    """The sources found under a folder; a warning names each missing one."""
+    found = []
+    for name in ALL_SOURCES:
+        if source_exists(spark, source_dir, name, fmt):
+            found.append(name)
+        else:
+            log.warning("raw source %s not found under %s; skipped", name, source_dir)
+    return found
+
+
+def source_profile(spark: SparkSession, source_dir: str, fmt: str = "csv") -> DataFrame:
+    """Rows, missing values and distinct values of every business column of the sources present.
+
+    Values are counted per column before they are brought together, so a
+    frequent value costs one row per task.
+    """
+    parts = []
+    for name in _present_sources(spark, source_dir, fmt):
+        df = read_source(spark, source_dir, name, fmt)
+        columns = [c for c in SOURCES[name].columns if c in df.columns]
+        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])
+        counted = df.select(F.inline(cells)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+        # A source without rows still has its columns.
+        listed = spark.createDataFrame([(c, None, 0) for c in columns], "column_name string, value string, n long")
+        parts.append(
+            counted.unionByName(listed)
+            .groupBy(F.lit(name).alias("source_table"), "column_name")
+            .agg(
+                F.sum("n").alias("row_count"),
+                F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("missing_count"),
+                F.count("value").alias("distinct_count"),
+            )
+        )
+    if not parts:
+        return spark.createDataFrame(
+            [], "source_table string, column_name string, row_count long, missing_count long, distinct_count long"
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def seven_source_scan(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
     """Row counts of all seven raw sources; a missing source is skipped with a warning.
 
     All counts come from one Spark job: each source contributes a one-row
     aggregate, and the aggregates are unioned.
     """
     parts = []
-    for name in ("customers", "orders", "items", "products", "payments", "sellers", "reviews"):
-        if not source_exists(spark, source_dir, name):
-            log.warning("raw source %s not found under %s; skipped", name, source_dir)
-            continue
-        df = spark.read.parquet(source_path(source_dir, name))
+    for name in _present_sources(spark, source_dir, fmt):
+        path = source_path(source_dir, name, fmt)
+        df = spark.read.options(**CSV_OPTIONS).csv(path) if fmt == "csv" else spark.read.parquet(path)
         parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("source_table"), "row_count"))
     if not parts:
         return spark.createDataFrame([], "source_table string, row_count bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)

@@ -1,20 +1,60 @@
-"""Raw sources read from CSV equal the same sources read from Parquet."""
+"""Sources delivered as CSV give what the same sources in Parquet give."""
 
-from compare import assert_same_rows, spark_rows
-from starmart.sources.raw import read_source, source_path
+from compare import assert_same_rows, duck, duck_rows, spark_rows
+from starmart.plans import jobs_sql, runs
+from starmart.sources.raw import ALL_SOURCES, SOURCES, read_source, source_path, source_profile
+
+
+def deliver(df, path):
+    df.write.options(
+        header="true", escape='"', quoteAll="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
+    ).csv(path)
 
 
 def test_csv_round_trip_keeps_raw_values(spark, root, workdir):
     source = f"{root}/odd"
-    for name in ("orders", "customers"):
-        df = spark.read.parquet(source_path(source, name))
-        (
-            df.write.option("header", "true")
-            .option("ignoreLeadingWhiteSpace", "false")
-            .option("ignoreTrailingWhiteSpace", "false")
-            .option("escape", '"')
-            .option("nullValue", "NA")
-            .csv(source_path(workdir, name, "csv"))
-        )
-        got = read_source(spark, workdir, name, fmt="csv", multiLine="true")
+    for name in ("orders", "customers", "reviews"):
+        deliver(spark.read.parquet(source_path(source, name)), source_path(workdir, name, "csv"))
+        got = read_source(spark, workdir, name, fmt="csv")
         assert_same_rows(spark_rows(got), spark_rows(read_source(spark, source, name)))
+
+
+def test_star_from_csv_without_landing_columns(spark, root, workdir):
+    source = f"{root}/odd"
+    for name in ("customers", "products", "sellers", "orders", "items"):
+        raw = spark.read.parquet(source_path(source, name)).orderBy("row_seq")
+        deliver(raw.select(*SOURCES[name].columns), source_path(workdir, name, "csv"))
+    got = runs.full_load_fact(spark, workdir, fmt="csv")
+    assert_same_rows(spark_rows(got), duck_rows(duck(source), jobs_sql.ORDER_ITEM_FACT_SQL))
+
+
+def test_later_files_and_rows_land_later(spark, workdir):
+    folder = f"{workdir}/raw_sellers.csv"
+    header = "seller_id,seller_zip_code_prefix,seller_city,seller_state\n"
+    spark.sparkContext._jvm.java.io.File(folder).mkdirs()
+    for name, rows in (("2024 a.csv", "s,1,x,SP\ns,2,y,SP\n"), ("2024 b.csv", "s,3,z,SP\n"), ("2023.csv", "s,4,w,SP\n" * 50)):
+        with open(f"{folder}/{name}", "w") as f:
+            f.write(header + rows)
+    rows = read_source(spark, workdir, "sellers", fmt="csv").orderBy("row_seq").collect()
+    assert [r.seller_zip_code_prefix for r in rows] == ["4"] * 50 + ["1", "2", "3"]
+    assert len({r.row_seq for r in rows}) == len(rows)
+
+
+def test_profile_counts_every_column(spark, root, workdir):
+    source = f"{root}/odd"
+    con = duck(source)
+    want = []
+    for name in ALL_SOURCES:
+        deliver(spark.read.parquet(source_path(source, name)).select(*SOURCES[name].columns), source_path(workdir, name, "csv"))
+        for c in SOURCES[name].columns:
+            value = jobs_sql.m(c)
+            counts = f"SELECT count(*), count(*) - count({value}), count(DISTINCT {value}) FROM {SOURCES[name].table}"
+            want += [(name, c, *r) for r in con.execute(counts).fetchall()]
+    assert_same_rows(spark_rows(source_profile(spark, workdir)), want)
+
+
+def test_profile_of_a_source_without_rows(spark, workdir):
+    with open(f"{workdir}/raw_sellers.csv", "w") as f:
+        f.write("seller_id,seller_state\n")
+    rows = sorted(tuple(r) for r in source_profile(spark, workdir).collect())
+    assert rows == [("sellers", "seller_id", 0, 0, 0), ("sellers", "seller_state", 0, 0, 0)]
