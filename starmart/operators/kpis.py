@@ -40,6 +40,25 @@ def revenue_by_month(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     )
 
 
+def daily_sales(fact: DataFrame) -> DataFrame:
+    """Orders, items and revenue (freight excluded) per purchase day and order status.
+
+    Facts without a purchase time are left out. Orders are counted after one row
+    per order is left, so no day's orders have to meet in one task.
+    """
+    per_order = (
+        fact.select(F.to_date("order_purchase_timestamp").alias("purchase_date"), "order_status", "order_id", "price")
+        .filter(F.col("purchase_date").isNotNull())
+        .groupBy("purchase_date", "order_status", "order_id")
+        .agg(F.count(F.lit(1)).alias("items"), F.sum("price").alias("revenue"))
+    )
+    return per_order.groupBy("purchase_date", "order_status").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("items").alias("items"),
+        F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
+    )
+
+
 def top_sellers(fact: DataFrame, dim_seller: DataFrame, k: int = 10) -> DataFrame:
     """The k sellers with the highest delivered revenue; ties by seller_id."""
     per_seller = (

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.dimensions import DIMENSION_OF_SOURCE, LINEAGE, dim_schema
 from starmart.operators.facts import FACT_SCHEMA
+from starmart.operators.kpis import daily_sales
 from starmart.operators.quality import constraint_check, violations_total
 from starmart.operators.upsert import keyed_upsert, without_keys
 from starmart.functions.times import parse_timestamp
@@ -204,15 +205,38 @@ def stage_fact_upsert(store: TableStore, delta: DataFrame, run_id: str):
     return ("fact_orders", new_parts, affected, FACT_SCHEMA)
 
 
-def upsert_fact(store: TableStore, delta: DataFrame, run_id: str, before_commit=None) -> None:
-    """Upsert fact rows by fact_key (see `stage_fact_upsert`) and publish them."""
+def upsert_fact(store: TableStore, delta: DataFrame, run_id: str, before_commit=None, derived=()) -> None:
+    """Upsert fact rows by fact_key (see `stage_fact_upsert`) and publish them.
+
+    Each function in `derived` takes the store and the staged change of the fact
+    and stages a table that follows from it; all are published in one commit.
+    """
     change = stage_fact_upsert(store, delta, run_id)
+    changes = [change, *(stage(store, change) for stage in derived)]
     if before_commit is not None:
         before_commit()
-    store.commit_partition_sets([change])
+    store.commit_partition_sets(changes)
     store.files.delete_tree(f"{store.root}/_staging/{run_id}")
 
 
+DAILY_SALES = "daily_sales"
+DAILY_SALES_SCHEMA = "purchase_date date, order_status string, orders bigint, items bigint, revenue decimal(20,2)"
+
+
+def stage_daily_sales(store: TableStore, fact_change: tuple):
+    """Stage the daily sales of the purchase months that a change of the fact rewrites.
+
+    A day lies in one month, so the rewritten months hold all facts of their days.
+    """
+    months, replaced = fact_change[1], fact_change[2]
+    new_parts = {}
+    if months:
+        fact = store.spark.read.schema(FACT_SCHEMA).parquet(*[f"{store.root}/fact_orders/{m}" for m in months.values()])
+        sales = daily_sales(fact).withColumn(FACT_PARTITION, purchase_month("purchase_date"))
+        new_parts = store.stage_partitions(DAILY_SALES, sales, FACT_PARTITION)
+    return (DAILY_SALES, new_parts, set(replaced), DAILY_SALES_SCHEMA)
+
+
 def read_star(store: TableStore) -> dict[str, DataFrame]:
     """The published star tables with their star columns (no lineage)."""
     out = {}
