@@ -111,14 +111,14 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, scale
 
     Components count as floor(scale * x). A row with the query's own key is no
     answer. Returns (query_id, rank from 1, `key`, score); equal scores go to the
-    smaller key. Rows without a key, and null or empty vectors or such with null or
+    smaller key. A query row that is repeated is asked once. Rows without a key, and null or empty vectors or such with null or
     non-finite components, take no part; a shorter vector is filled up with zeros.
     Scores must fit in 64 bits. Vectors are indexed in blocks of bounded size, and
     every block meets the queries in blocks too.
     """
     schema = "id long, vector binary"
     index = staged(vectors.select(F.col(key).cast("long"), vector).mapInArrow(_quantised(scale), schema), "vectors")
-    asked = staged(queries.select(F.col(key).cast("long"), vector).mapInArrow(_quantised(scale), schema), "vector-queries")
+    asked = staged(queries.select(F.col(key).cast("long"), vector).mapInArrow(_quantised(scale), schema).distinct(), "vector-queries")
     blocks = index.count() // BLOCK_ROWS + 1
     query_blocks = asked.count() // BLOCK_QUERIES + 1
     rows = index.select(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"), "id", "vector")

@@ -89,5 +89,7 @@ def test_best_inner_products(spark):
         best = sorted((-int(whole[q] @ whole[i]), i) for i in range(300) if i != q)[:5]
         expected += [(q, k, i, -s) for k, (s, i) in enumerate(best, 1)]
     assert found == expected
+    again = vectors.where("vec_id % 50 = 0")
+    assert sorted(tuple(r) for r in top_inner_products(vectors, again.union(again), k=5).collect()) == expected
     few = vectors.where("vec_id < 3")
     assert top_inner_products(few, few.where("vec_id = 0")).count() == 2
