@@ -9,7 +9,7 @@ from starmart.llm.batches import staged, table
 from starmart.llm.decontaminate import without_passages
 from starmart.llm.language_id import identify_language, learn_languages
 from starmart.llm.line_dedup import drop_common_lines
-from starmart.llm.near_dedup import near_duplicates
+from starmart.llm.near_dedup import drop_near_duplicates
 from starmart.llm.sentence_pieces import encode_pieces
 
 
@@ -26,7 +26,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group whose five-word shingles overlap by 0.8 or more."""
-    return near_duplicates(docs, percent=80).where("kept").select(*docs.columns)
+    return drop_near_duplicates(docs, percent=80)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -144,7 +144,7 @@ def _text_hashes(text: str) -> dict[str, F.Column]:
     return {"t1": F.xxhash64(text), "t2": F.xxhash64(F.lit(1), text)}
 
 
-def near_duplicates(docs: DataFrame, percent: int = 85, key: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 85, key: str = "doc_id", text: str = "text", root: str | None = None) -> DataFrame:
     """Add `n_shingles`, `component_id` and `kept` to every row.
 
     Words are split at ASCII white space with A-Z in lower case; a text of fewer
@@ -153,6 +153,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, key: str = "doc_id", tex
     reachable over links; `kept` marks the row that has it. Null and empty texts
     have no shingle, are linked with nothing and are kept. Rows that repeat the
     smallest key are all kept; a row without a key is kept if no row linked with it has one.
+    `root` names one more column, which tells groups apart whatever their keys are; it
+    is null for rows without a shingle.
     """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(f"`{key}`").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows = rows.withColumns(_text_hashes("text"))
@@ -187,5 +189,22 @@ def near_duplicates(docs: DataFrame, percent: int = 85, key: str = "doc_id", tex
     result = found.join(smallest, "root", "left")
     component = F.when(F.col("root").isNull(), F.col("key")).otherwise(F.col("component_id"))
     new = {"n_shingles": F.col("n_shingles"), "component_id": component, "kept": F.col("key").eqNullSafe(component)}
+    if root:
+        new[root] = F.col("root")
     old = [F.col("row").getField(c).alias(c) for c in docs.columns if c.lower() not in new]
     return result.select(*old, *[column.alias(name) for name, column in new.items()])
+
+
+def drop_near_duplicates(docs: DataFrame, percent: int = 85, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Exactly one row of each group of near duplicates, and all rows without a shingle.
+
+    The row has the group's smallest `key`. Keys may be null or repeated: among rows
+    with the same one the text decides, and equal texts are as good as each other.
+    """
+    found = near_duplicates(docs, percent, key, text, root="near duplicate root").where("kept")
+    rows = found.select(
+        F.col("near duplicate root").alias("root"),
+        F.when(F.col("near duplicate root").isNull(), F.monotonically_increasing_id()).alias("alone"),
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.xxhash64(F.col(text)).alias("order"),
+    )
+    return rows.groupBy("root", "alone").agg(F.min_by("row", "order").alias("row")).select("row.*")
