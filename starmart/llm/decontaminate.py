@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 #: Test items are sent to the executors in blocks of about this many bytes.
 BLOCK_BYTES = 4_000_000
-LEAST_WORDS = 5
+#: An item under both is no evidence; text without spaces, such as Chinese, is one word at any length.
+LEAST_WORDS, LEAST_CHARACTERS = 5, 20
 
 
 def normalise(text: str) -> str:
@@ -91,8 +92,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, edits: float = 0.0
     """One row (`key`, `item_key`, `edits`, `ends_at`) for each document and test item it holds.
 
     Case and white space are ignored. An item may differ by `edits` times its
-    length. Items of under five words are no evidence and are not searched; null
-    texts hold nothing. Rows with a repeated key are reported one by one.
+    length. Items of under five words and under 20 characters are no evidence and are
+    not searched; null texts hold nothing. Rows with a repeated key are reported one by one.
     """
     items = benchmark.select(F.col(item_key).alias("item"), F.col(text).alias("text")).where(F.col("text").isNotNull())
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -103,7 +104,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, edits: float = 0.0
     out = None
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        listed = [(r["item"], t) for r in own if len((t := normalise(r["text"])).split()) >= LEAST_WORDS]
+        listed = [(r["item"], t) for r in own if len((t := normalise(r["text"])).split()) >= LEAST_WORDS or len(t) >= LEAST_CHARACTERS]
 
         def search(batches: Iterator[pa.RecordBatch], listed=listed) -> Iterator[pa.RecordBatch]:
             passages = Passages(listed, edits) if listed else None
