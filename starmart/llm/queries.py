@@ -14,6 +14,7 @@ from starmart.llm.near_dedup import near_duplicates
 from starmart.llm.packing import pack_tokens
 from starmart.llm.quality_crf import learn_quality, score_quality
 from starmart.llm.sentence_pieces import encode_pieces
+from starmart.llm.term_divergence import source_divergence
 from starmart.llm.url_filter import judge_urls
 from starmart.llm.vector_search import top_inner_products
 
@@ -86,3 +87,8 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of every document under a model of four fifths of them, beside that of word frequencies."""
     docs = table(spark, folder, "documents").select("doc_id", "text", "lang", held_out("doc_id", 1).alias("held_out"))
     return score_texts(docs.withColumn("train", F.expr("not held_out")), "train", group="lang").drop("train", "lang")
+
+
+def document_source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the 200 terms that mark each source most."""
+    return source_divergence(table(spark, folder, "documents"), min_documents=3, top_terms=200)
