@@ -78,11 +78,15 @@ def build_fact(
     item_cols = ["order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"]
     orders = latest_by_key(cleaned_orders.select(*order_cols, "row_seq"), ["order_id"]).select(*order_cols)
     items = latest_by_key(cleaned_items.select(*item_cols, "row_seq"), ["order_id", "order_item_id"]).select(*item_cols)
-    j = items.join(orders, "order_id", "inner")
+    return fact_rows(items.join(orders, "order_id", "inner"), default_date_key)
+
+
+def fact_rows(matched: DataFrame, default_date_key: int | None = None) -> DataFrame:
+    """Fact rows of cleaned items that stand beside the columns of their order (see `build_fact`)."""
     dk = date_key("order_purchase_timestamp").cast("int")
     if default_date_key is not None:
         dk = F.coalesce(dk, F.lit(default_date_key))
-    return j.select(
+    return matched.select(
         F.concat(F.col("order_id"), F.lit("_"), F.col("order_item_id").cast("string")).alias("fact_key"),
         "order_id",
         F.col("order_item_id").cast("int").alias("order_item_id"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Columns that may not be null, per star table (keys included).
@@ -45,14 +45,21 @@ REFERENCES: tuple[tuple[str, str, str, str], ...] = (
 )
 
 
-def _constraint_rows(table: str, df: DataFrame) -> list[DataFrame]:
+def null_counts(table: str) -> list[Column]:
+    """An aggregate for each column of a star table that may not be null, named like the column."""
+    return [F.count_if(F.col(c).isNull()).alias(c) for c in NOT_NULL.get(table, ())]
+
+
+def _constraint_rows(table: str, df: DataFrame, nulls: Mapping[str, int] | None) -> list[DataFrame]:
     parts = []
-    nn = NOT_NULL.get(table, ())
-    if nn:
-        counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in nn])
-        stack = ", ".join(f"'not_null:{c}', `{c}`" for c in nn)
+    columns = NOT_NULL.get(table, ())
+    if nulls is not None:
+        rows = [(table, f"not_null:{c}", int(nulls[c])) for c in columns]
+        parts.append(df.sparkSession.createDataFrame(rows, "table_name string, constraint string, violations bigint"))
+    elif columns:
+        stack = ", ".join(f"'not_null:{c}', `{c}`" for c in columns)
         parts.append(
-            counts.selectExpr(f"stack({len(nn)}, {stack}) as (`constraint`, violations)").select(
+            df.agg(*null_counts(table)).selectExpr(f"stack({len(columns)}, {stack}) as (`constraint`, violations)").select(
                 F.lit(table).alias("table_name"), "constraint", F.col("violations").cast("bigint")
             )
         )
@@ -73,19 +80,15 @@ def _constraint_rows(table: str, df: DataFrame) -> list[DataFrame]:
     return parts
 
 
-def constraint_check(tables: Mapping[str, DataFrame]) -> DataFrame:
+def constraint_check(tables: Mapping[str, DataFrame], nulls: Mapping[str, Mapping[str, int]] | None = None) -> DataFrame:
     """One row per constraint: table_name, constraint, violations.
 
-    Not-null counts come from one aggregate per table; each uniqueness check is
-    a grouped count whose partial aggregation runs before the shuffle.
+    Not-null counts come from one aggregate per table, or are given in `nulls`
+    where a write has observed them (see `null_counts`); each uniqueness check is
+    a grouped count of one column whose partial aggregation runs before the shuffle.
     """
-    parts: list[DataFrame] = []
-    for table, df in tables.items():
-        parts.extend(_constraint_rows(table, df))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    parts = [p for table, df in tables.items() for p in _constraint_rows(table, df, nulls and nulls[table])]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def violations_total(report: DataFrame) -> int:
@@ -97,9 +100,10 @@ def violations_total(report: DataFrame) -> int:
 def foreign_key_orphans(fact: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
     """Fact rows whose non-null reference matches no dimension row.
 
-    Each fact row is turned into one row per reference, so the fact is read
-    once and one anti join looks all references up; null references are not
-    orphans.
+    Each reference is looked up once, however many fact rows hold it: their distinct
+    values, reduced before the shuffle, are joined with the dimensions' keys. Only
+    values without a match, few in a sound star, are then looked for in the fact.
+    Null references are not orphans.
     """
     references = F.array(
         *[F.struct(F.lit(name).alias("reference"), F.col(c).cast("string").alias("value")) for name, c, _, _ in REFERENCES]
@@ -110,7 +114,8 @@ def foreign_key_orphans(fact: DataFrame, dims: Mapping[str, DataFrame]) -> DataF
         for name, _, dim, key in REFERENCES
     ]
     known = reduce(DataFrame.unionByName, keys)
-    return refs.join(known, ["reference", "value"], "left_anti").select("fact_key", "reference", "value")
+    unknown = refs.select("reference", "value").distinct().join(known, ["reference", "value"], "left_anti")
+    return refs.join(unknown, ["reference", "value"]).select("fact_key", "reference", "value")
 
 
 def reason_counts(quarantine: DataFrame, by: Sequence[str] = ("source_table", "quarantine_reason")) -> DataFrame:

@@ -1,12 +1,11 @@
 """The load job: raw extracts to the star, with quarantine, watermark and audit.
 
-One run reads the sources, validates and cleans them, upserts the three
-dimensions, then loads the orders purchased after the saved watermark with
-their items into the date dimension and the fact, saves the new mark and
+One run reads the sources, validates and cleans them, adds what has changed in
+the three dimensions, then loads the orders purchased after the saved watermark
+with their items into the date dimension and the fact, saves the new mark and
 appends one audit row per source. All tables are staged and their constraints
-checked before the first one is published. Commit order is dimensions, dates,
-fact, mark, audit; each table write is all or nothing, and the mark is saved
-only after the fact, so a run stopped anywhere can simply be started again.
+checked before any is published, and all are published in one step. The mark is
+saved only after that, so a run stopped anywhere can simply be started again.
 """
 
 from __future__ import annotations
@@ -14,32 +13,33 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starmart.operators.dimensions import DIMENSION_OF_SOURCE, LINEAGE, dim_schema
+from starmart.operators.dedup import latest_by_key
+from starmart.operators.dimensions import DIM_COLUMNS, DIMENSION_OF_SOURCE, LINEAGE, dim_columns, dim_schema
 from starmart.operators.facts import FACT_SCHEMA
-from starmart.operators.kpis import daily_sales
-from starmart.operators.quality import constraint_check, violations_total
+from starmart.operators.quality import constraint_check, null_counts, violations_total
 from starmart.operators.upsert import keyed_upsert, without_keys
 from starmart.functions.times import parse_timestamp
 from starmart.operators.validate import REASON, RULES, RuleSet
 from starmart.plans.star import DIMENSION_SOURCES, RawSources, StarBuild
-from starmart.plans.warehouse import TableStore
+from starmart.plans.warehouse import TableStore, part_of
 from starmart.plans.watermark import load_watermark, save_watermark
 
 log = logging.getLogger(__name__)
 
-# Star tables as stored. Dimensions carry the landing order of their source row.
+# Star tables as stored. Dimensions carry the landing order of their source row,
+# and a hash of their values by which a refresh tells what has changed.
+ROW_HASH = "row_hash"
 STAR_TABLES = {
-    "dim_customer": dim_schema("dim_customer", lineage=True),
-    "dim_product": dim_schema("dim_product", lineage=True),
-    "dim_seller": dim_schema("dim_seller", lineage=True),
+    **{t: f"{dim_schema(t, lineage=True)}, {ROW_HASH} bigint" for t, _ in DIMENSION_OF_SOURCE.values()},
     "dim_date": dim_schema("dim_date"),
     "fact_orders": FACT_SCHEMA,
 }
@@ -62,19 +62,29 @@ class LoadFailed(RuntimeError):
     """Raised when staged tables break a constraint; nothing is published."""
 
 
-def refuse_violations(store: TableStore, staged: Mapping[str, Collection[str]]) -> None:
-    """Check staged tables (name -> folders below the table's) against the star's constraints."""
-    written = {
-        name: store.spark.read.schema(STAR_TABLES[name]).parquet(*[f"{store.root}/{name}/{f}" for f in folders])
-        for name, folders in staged.items()
-        if folders
-    }
-    if not written:
-        return
-    broken = constraint_check(written).filter(F.col("violations") > 0).collect()
+def stage_with_report(store: TableStore, table: str, df: DataFrame, by: str | None = None, name: str | None = None) -> tuple[list[str], DataFrame, int]:
+    """Stage rows of a star table (below `name` if given); return the folders, their constraint report and the number of rows.
+
+    Nulls and rows are counted while they are written; only the columns that must
+    be unique are read again.
+    """
+    seen = Observation()
+    folders = store.stage(name or table, df.observe(seen, F.count(F.lit(1)).alias("rows"), *null_counts(table)), by)
+    written = store.read(table, [f"../{name or table}/{f}" for f in folders])
+    return folders, constraint_check({table: written}, {table: seen.get}), seen.get["rows"]
+
+
+def stage_checked(store: TableStore, table: str, df: DataFrame, by: str | None = None, name: str | None = None) -> list[str]:
+    """Stage rows of a star table; raise `LoadFailed` if they break a constraint. No rows, no folder."""
+    folders, report, rows = stage_with_report(store, table, df, by, name)
+    if not rows:
+        store.discard(name or table, folders)
+        return []
+    broken = report.filter(F.col("violations") > 0).collect()
     if broken:
         found = ", ".join(f"{r.table_name} {r.constraint}: {r.violations}" for r in broken)
         raise LoadFailed(f"constraints broken, nothing published: {found}")
+    return folders
 
 
 @dataclass
@@ -86,72 +96,70 @@ class RunResult:
     counts: dict[str, tuple[int, int, int]] = field(default_factory=dict)
 
 
-# The fact is kept as one folder per purchase month ("none" without a purchase
-# time), so an incremental run rewrites only the months it touches.
-FACT_PARTITION = "purchase_month"
+def init_star(store: TableStore) -> None:
+    """Create the five star tables, empty, where they do not exist yet."""
+    store.create_if_absent({**STAR_TABLES, ORDERS_BY_MONTH: "order_hash bigint"})
 
 
-# Dimensions are kept as hash buckets of their key, so an upsert of a few keys
-# (a stream micro-batch) rewrites only the buckets those keys fall in. The
-# count of a new table comes from the session setting below (default 8; use
-# thousands for very large dimensions) and is then fixed in the table's
-# record, since a key must always map to the same bucket.
-DIM_PARTITION = "key_bucket"
-DIM_BUCKETS = 8
-DIM_BUCKETS_CONF = "spark.starmart.dimensionBuckets"
-DIMENSION_TABLES = ("dim_customer", "dim_product", "dim_seller")
+# ---- dimensions ------------------------------------------------------------
+# A dimension is the folders that upserts have added, newest record per key. Beyond
+# this many folders the next upsert writes them anew as one.
+MOST_FOLDERS = 16
 
 
-def init_star(store: TableStore) -> None:
-    """Create the five star tables, empty, where they do not exist yet."""
-    store.create_if_absent(STAR_TABLES, partitioned={"fact_orders", *DIMENSION_TABLES})
+def read_dimension(store: TableStore, table: str, folders: list[str] | None = None) -> DataFrame:
+    """The current rows of a customer, product or seller dimension, with their landing order and hash.
 
+    Both are null for rows that were published without them; any record then counts as newer.
+    """
+    folders = store.folders(table) if folders is None else folders
+    rows = store.read(table, folders)
+    if len(folders) < 2:
+        return rows
+    # Folder names begin with their time, so of two records equal in landing order the later upsert counts.
+    newest = F.struct(F.col(LINEAGE), F.regexp_extract(F.col("_metadata.file_path"), "/(v[^/]+)/[^/]+$", 1)).alias("newest")
+    key = DIM_COLUMNS[table][0][0]
+    return latest_by_key(rows.select("*", newest), [key], "newest").drop("newest")
 
-def key_bucket(key: str, buckets: int = DIM_BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
 
+def with_hash(delta: DataFrame, table: str) -> DataFrame:
+    return delta.withColumn(ROW_HASH, F.xxhash64(*[F.col(c) for c in dim_columns(table)]))
 
-def dimension_buckets(store: TableStore, table: str) -> int:
-    """The table's bucket count, or the session's setting for a table without one."""
-    fixed = store.table_property(table, "buckets")
-    if fixed:
-        return int(fixed)
-    return int(store.spark.conf.get(DIM_BUCKETS_CONF, str(DIM_BUCKETS)))
 
+def stage_dimension_upsert(store: TableStore, table: str, delta: DataFrame, ordered: bool = True) -> list[str]:
+    """Stage an upsert of a dimension; return the folders that then make up the table.
 
-def stage_dimension_upsert(
-    store: TableStore,
-    table: str,
-    key: str,
-    delta: DataFrame,
-    whole: bool,
-    buckets: int | None = None,
-    ordered: bool = True,
-):
-    """Stage a dimension upsert; return the change for `commit_partition_sets`.
-
-    With `whole` the delta is a full refresh and every bucket is rewritten
-    (nothing is deleted: rows absent from the delta stay). Otherwise only the
-    buckets of the delta's keys are read, merged and rewritten; the list of
-    buckets (at most `buckets` values) is the only thing collected.
-    A row is replaced only by a record with a landing order not smaller, or, not
-    `ordered` (the landing orders of two deliveries cannot be compared), always.
+    Only new records are written: those whose key is not there yet, or is there
+    with other values or an older landing order. That is found by key, landing
+    order and hash alone. Without any, nothing is written. Nothing is ever deleted,
+    and an older record never replaces a newer one. Not `ordered` says that the
+    landing orders of two deliveries cannot be compared; the later delivery then wins.
     """
-    buckets = buckets or dimension_buckets(store, table)
-    if whole or store.version_path(table):
-        # Also a table published in one piece: its rows move into buckets here.
-        affected = set(store.partitions(table))
-        old = store.read(table)
-        if old is not None and LINEAGE not in old.columns:
-            old = old.withColumn(LINEAGE, F.lit(None).cast("long"))
-    else:
-        affected = {str(r[0]) for r in delta.select(key_bucket(key, buckets)).distinct().collect()}
-        old = store.read_partitions(table, affected)
-    if old is None:
-        old = store.spark.createDataFrame([], STAR_TABLES[table])
-    merged = keyed_upsert(old, delta, [key], order_col=LINEAGE if ordered else None).withColumn(DIM_PARTITION, key_bucket(key, buckets))
-    new_parts = store.stage_partitions(table, merged, DIM_PARTITION)
-    return (table, new_parts, affected | set(new_parts), STAR_TABLES[table], {"buckets": buckets})
+    delta, folders = with_hash(delta, table), store.folders(table)
+    if not folders:
+        return stage_checked(store, table, delta)
+    old = read_dimension(store, table)
+    key = DIM_COLUMNS[table][0][0]
+    known = old.select(F.col(key).alias("known key"), F.col(LINEAGE).alias("known order"), F.col(ROW_HASH).alias("known hash"))
+    same = F.col("known hash") == F.col(ROW_HASH)
+    if ordered:
+        same = (F.col("known order") > F.col(LINEAGE)) | (same & (F.col("known order") == F.col(LINEAGE)))
+    new = delta.join(known, F.col(key).eqNullSafe(F.col("known key")) & same, "left_anti")
+    if not ordered:
+        new = new.withColumn(LINEAGE, F.col(LINEAGE) + F.lit((old.agg(F.max(LINEAGE)).first()[0] or 0) + 1))
+    return merged_if_many(store, table, folders + stage_checked(store, table, new))
+
+
+def merged_if_many(store: TableStore, table: str, folders: list[str]) -> list[str]:
+    return folders if len(folders) <= MOST_FOLDERS else store.stage(table, read_dimension(store, table, folders))
+
+
+# ---- the fact --------------------------------------------------------------
+# The fact is kept as one folder per purchase month ("none" without a purchase
+# time), so an incremental run rewrites only the months it touches. A second table
+# lists the orders of each month by hash, to find an order that changes its month.
+FACT_PARTITION = "purchase_month"
+ORDERS_BY_MONTH = "orders_by_month"
 
 
 def purchase_month(ts: str = "order_purchase_timestamp") -> F.Column:
@@ -162,89 +170,58 @@ def _month_of_file() -> F.Column:
     return F.regexp_extract(F.col("_metadata.file_path"), f"{FACT_PARTITION}=([^/]+)/", 1)
 
 
-def stage_fact_upsert(store: TableStore, delta: DataFrame, run_id: str):
-    """Stage an upsert of fact rows by fact_key; return the change to commit.
-
-    Only the purchase months involved are rewritten: the delta's months plus
-    the months that now hold any of its keys, since a re-sent order can move to
-    another month; finding them scans only the fact_key column. Rows of those
-    months whose key is not in the delta are kept, and the months are written
-    anew; every other month keeps its folder. Only the month lists (bounded by
-    the calendar) come back to the driver. The delta is staged first (into an
-    empty fact it is written directly) and its constraints are checked on the
-    staged files; since rows are replaced by key, a clean delta keeps a clean
-    fact clean.
-    """
-    spark = store.spark
-    checked = delta.withColumn(FACT_PARTITION, purchase_month())
-
-    in_one_piece = store.version_path("fact_orders") is not None
-    if not in_one_piece and not store.partitions("fact_orders"):
-        # An empty fact: the delta is the whole new table, written once.
-        new_parts = store.stage_partitions("fact_orders", checked, FACT_PARTITION)
-        refuse_violations(store, {"fact_orders": new_parts.values()})
-        return ("fact_orders", new_parts, set(), FACT_SCHEMA)
-    staged_path = f"{store.root}/_staging/{run_id}/fact_delta"
-    checked.write.mode("errorifexists").parquet(staged_path)
-    refuse_violations(store, {"fact_orders": [f"../_staging/{run_id}/fact_delta"]})
-    staged = spark.read.parquet(staged_path)
-    if in_one_piece:
-        # Published without months: all rows are kept and written by month.
-        merged = keyed_upsert(store.read("fact_orders").withColumn(FACT_PARTITION, purchase_month()), staged, ["fact_key"])
-        return ("fact_orders", store.stage_partitions("fact_orders", merged, FACT_PARTITION), set(), FACT_SCHEMA)
-    keys = staged.select(F.col("fact_key").alias("new_key"))
-    affected = {r[0] for r in staged.select(FACT_PARTITION).distinct().collect()}
-    current = store.read("fact_orders").select("fact_key", _month_of_file().alias(FACT_PARTITION))
-    affected |= {r[0] for r in current.join(keys, F.col("fact_key").eqNullSafe(F.col("new_key")), "left_semi").select(FACT_PARTITION).distinct().collect()}
-    old = store.read_partitions("fact_orders", affected)
-    merged = staged
-    if old is not None:
-        kept = without_keys(old.withColumn(FACT_PARTITION, _month_of_file()), staged, ["fact_key"])
-        merged = kept.unionByName(staged)
-    new_parts = store.stage_partitions("fact_orders", merged, FACT_PARTITION)
-    return ("fact_orders", new_parts, affected, FACT_SCHEMA)
-
-
-def upsert_fact(store: TableStore, delta: DataFrame, run_id: str, before_commit=None, derived=()) -> None:
-    """Upsert fact rows by fact_key (see `stage_fact_upsert`) and publish them.
-
-    Each function in `derived` takes the store and the staged change of the fact
-    and stages a table that follows from it; all are published in one commit.
-    """
-    change = stage_fact_upsert(store, delta, run_id)
-    changes = [change, *(stage(store, change) for stage in derived)]
-    if before_commit is not None:
-        before_commit()
-    store.commit_partition_sets(changes)
-    store.files.delete_tree(f"{store.root}/_staging/{run_id}")
+def _stage_orders_by_month(store: TableStore, folders: list[str]) -> list[str]:
+    rows = store.read("fact_orders", folders).select(F.xxhash64("order_id").alias("order_hash"), _month_of_file().alias(FACT_PARTITION))
+    return store.stage(ORDERS_BY_MONTH, rows.distinct(), FACT_PARTITION)
 
 
-DAILY_SALES = "daily_sales"
-DAILY_SALES_SCHEMA = "purchase_date date, order_status string, orders bigint, items bigint, revenue decimal(20,2)"
+def stage_fact_upsert(store: TableStore, delta: DataFrame) -> dict[str, list[str]]:
+    """Stage an upsert of fact rows by fact_key; return the folders of the tables it changes.
 
-
-def stage_daily_sales(store: TableStore, fact_change: tuple):
-    """Stage the daily sales of the purchase months that a change of the fact rewrites.
-
-    A day lies in one month, so the rewritten months hold all facts of their days.
+    Only the purchase months involved are read and rewritten: the delta's months
+    and those that hold one of its orders until now, since an order sent again can
+    have another purchase time. Those are found by 8-byte hashes of the order ids,
+    a tenth of the keys' size; no fact file of another month is opened. Only the list
+    of months, bounded by the calendar, comes back to the driver. Since rows are replaced by key, a delta that
+    keeps the constraints leaves a fact that does.
     """
-    months, replaced = fact_change[1], fact_change[2]
-    new_parts = {}
-    if months:
-        fact = store.spark.read.schema(FACT_SCHEMA).parquet(*[f"{store.root}/fact_orders/{m}" for m in months.values()])
-        sales = daily_sales(fact).withColumn(FACT_PARTITION, purchase_month("purchase_date"))
-        new_parts = store.stage_partitions(DAILY_SALES, sales, FACT_PARTITION)
-    return (DAILY_SALES, new_parts, set(replaced), DAILY_SALES_SCHEMA)
+    folders = store.folders("fact_orders")
+    if not folders:  # the delta is the whole new table, written once
+        new = stage_checked(store, "fact_orders", delta.withColumn(FACT_PARTITION, purchase_month()), FACT_PARTITION)
+        return {"fact_orders": new, ORDERS_BY_MONTH: _stage_orders_by_month(store, new) if new else []}
+    added = stage_checked(store, "fact_orders", delta, name="fact_delta")
+    if not added:
+        return {}
+    staged = store.read("fact_orders", [f"../fact_delta/{f}" for f in added]).withColumn(FACT_PARTITION, purchase_month())
+    by_month = all(part_of(f) for f in folders)
+    months = {r[0] for r in staged.select(FACT_PARTITION).distinct().collect()}
+    others = [f for f in store.folders(ORDERS_BY_MONTH) if part_of(f) not in months]
+    if by_month and others:
+        known = store.read(ORDERS_BY_MONTH, others).select("order_hash", _month_of_file().alias(FACT_PARTITION))
+        orders = staged.select(F.xxhash64("order_id").alias("order_hash"))
+        months |= {r[0] for r in known.join(orders, "order_hash", "left_semi").select(FACT_PARTITION).distinct().collect()}
+
+    def untouched(table: str) -> list[str]:
+        return [f for f in store.folders(table) if by_month and part_of(f) not in months]
+
+    kept = untouched("fact_orders")
+    old = store.read("fact_orders", [f for f in folders if f not in kept]).withColumn(FACT_PARTITION, purchase_month())
+    new = store.stage("fact_orders", without_keys(old, staged, ["fact_key"]).unionByName(staged), FACT_PARTITION)
+    store.discard("fact_delta", added)
+    return {"fact_orders": kept + new, ORDERS_BY_MONTH: untouched(ORDERS_BY_MONTH) + _stage_orders_by_month(store, new)}
+
+
+def upsert_fact(store: TableStore, delta: DataFrame) -> None:
+    """Upsert fact rows by fact_key (see `stage_fact_upsert`) and publish them."""
+    store.point(stage_fact_upsert(store, delta))
 
 
 def read_star(store: TableStore) -> dict[str, DataFrame]:
-    """The published star tables with their star columns (no lineage)."""
+    """The published star tables with their star columns only."""
     out = {}
     for name in STAR_TABLES:
-        df = store.read(name)
-        if df is not None and LINEAGE in df.columns and name != "fact_orders":
-            df = df.drop(LINEAGE)
-        out[name] = df
+        df = read_dimension(store, name) if name in DIM_COLUMNS and name != "dim_date" else store.read(name)
+        out[name] = df.select(*dim_columns(name)) if name in DIM_COLUMNS else df
     return out
 
 
@@ -314,23 +291,21 @@ class _Run:
         obs = Observation(f"{source}-{self.run_id}")
         observed = tagged.observe(obs, *metrics)
         self.store.append_run(f"quarantine/{source}", self.run_id, observed.filter(~ok))
-        try:
-            m = obs.get
-        except Exception:
-            # Metrics are missing when the optimizer proved the input empty.
-            m = tagged.agg(*metrics).first().asDict()
+        # Nothing is observed when the optimizer proves the input empty.
+        m = obs.get or tagged.agg(*metrics).first().asDict()
         self.counts[source] = (int(m["total"]), int(m["valid"]), int(m["invalid"]))
         if source == "orders":
             self.latest_purchase = m.get("latest")
 
-    def stage_dimension(self, build: StarBuild, source: str):
-        """Quarantine one dimension source and stage its refreshed table."""
+    def stage_dimension(self, build: StarBuild, source: str) -> tuple[str, list[str]]:
+        """Quarantine one dimension source and stage what it changes."""
         self.quarantine_and_count(build, source)
-        table, key = DIMENSION_OF_SOURCE[source]
-        return stage_dimension_upsert(self.store, table, key, build.dimension(source, lineage=True), whole=True, ordered=self.raw.fmt != "csv")
+        table, _ = DIMENSION_OF_SOURCE[source]
+        delta = build.dimension(source, lineage=True)
+        return table, stage_dimension_upsert(self.store, table, delta, ordered=self.raw.fmt != "csv")
 
-    def stage_dimensions(self, build: StarBuild, with_orders: bool = False, sources=DIMENSION_SOURCES) -> list:
-        """Quarantine, clean and stage the dimensions; return the changes to commit together.
+    def stage_dimensions(self, build: StarBuild, with_orders: bool = False, sources=DIMENSION_SOURCES) -> dict[str, list[str]]:
+        """Quarantine, clean and stage the dimensions; return the folders to publish together.
 
         The three sources (and, with `with_orders`, the order quarantine) are
         independent Spark jobs, submitted concurrently so small sources do not
@@ -339,11 +314,8 @@ class _Run:
         with ThreadPoolExecutor(max_workers=4) as pool:
             staged = [pool.submit(self.stage_dimension, build, s) for s in sources]
             if with_orders:
-                orders = pool.submit(self.quarantine_and_count, build, "orders")
-            changes = [f.result() for f in staged]
-            if with_orders:
-                orders.result()
-        return changes
+                pool.submit(self.quarantine_and_count, build, "orders").result()
+            return dict(f.result() for f in staged)
 
     def run(self) -> RunResult:
         try:
@@ -357,36 +329,28 @@ class _Run:
         build = StarBuild(self.raw, mark, self.rules)
 
         self.step("dimensions")
-        dimensions = self.stage_dimensions(build, with_orders=True)
-        staged = {change[0]: change[1].values() for change in dimensions}
+        staged = self.stage_dimensions(build, with_orders=True)
 
         new_mark = mark
         if self.counts["orders"][1] > 0:
             # Items first (the fact reads them); then the date dimension and the
             # fact are staged concurrently.
             self.quarantine_and_count(build, "items")
-            dates = keyed_upsert(self.store.read("dim_date"), build.dim_date, ["date_key"])
-            with ThreadPoolExecutor(max_workers=2) as pool:
-                dates_staged = pool.submit(self.store.stage, "dim_date", dates)
-                fact_staged = pool.submit(stage_fact_upsert, self.store, build.fact(), self.run_id)
-                dates_path, fact = dates_staged.result(), fact_staged.result()
-            refuse_violations(self.store, {**staged, "dim_date": [dates_path.rsplit("/", 1)[-1]]})
-            self.store.commit_partition_sets(dimensions)
             self.step("dates")
-            self.store.commit({"dim_date": dates_path})
+            dates = keyed_upsert(self.store.read("dim_date"), build.dim_date, ["date_key"])
             self.step("fact")
-            self.step("fact_commit")
-            self.store.commit_partition_sets([fact])
-            # The staged delta was made by this run and is now merged into the fact.
-            self.store.files.delete_tree(f"{self.store.root}/_staging/{self.run_id}")
+            with ThreadPoolExecutor(max_workers=2) as pool:
+                dates_staged = pool.submit(stage_checked, self.store, "dim_date", dates)
+                fact_staged = pool.submit(stage_fact_upsert, self.store, build.fact())
+                staged |= {"dim_date": dates_staged.result(), **fact_staged.result()}
             if self.latest_purchase is not None:
                 new_mark = self.latest_purchase.strftime("%Y-%m-%d %H:%M:%S")
                 if mark is not None and new_mark < mark:
                     new_mark = mark
         else:
-            refuse_violations(self.store, staged)
-            self.store.commit_partition_sets(dimensions)
             self.counts["items"] = (0, 0, 0)
+        self.step("fact_commit")
+        self.store.point(staged)
 
         self.step("watermark")
         if new_mark != mark:
@@ -438,9 +402,7 @@ def refresh_dimensions(
     init_star(store)
     r = _Run(raw, store, None, None)
     try:
-        changes = r.stage_dimensions(StarBuild(raw, None), sources=sources)
-        refuse_violations(store, {change[0]: change[1].values() for change in changes})
-        store.commit_partition_sets(changes)
+        store.point(r.stage_dimensions(StarBuild(raw, None), sources=sources))
     finally:
         r.release()
     return r.counts
@@ -449,17 +411,15 @@ def refresh_dimensions(
 def publish_checked(store: TableStore, tables: dict[str, DataFrame]) -> tuple[DataFrame, bool]:
     """Stage star tables, check their constraints, and publish them only if clean.
 
-    The constraint report is computed on the staged files (so the check sees
-    exactly what would be published) and returned with whether the tables were
-    published; all tables are committed in one record or not at all.
+    Nulls are counted while the tables are written and uniqueness on the staged
+    files, so the check sees exactly what would be published. The report is
+    returned with whether the tables were published, all in one step or not at all.
     """
     init_star(store)
-    staged = {name: store.stage(name, df) for name, df in tables.items()}
-    written = {name: store.spark.read.parquet(path) for name, path in staged.items()}
-    report = constraint_check(written)
-    rows = report.collect()
-    report = store.spark.createDataFrame(rows, report.schema)
+    staged = {name: stage_with_report(store, name, df) for name, df in tables.items()}
+    report = reduce(DataFrame.unionByName, [r for _, r, _ in staged.values()])
+    report = store.spark.createDataFrame(report.collect(), report.schema)
     if violations_total(report) > 0:
         return report, False
-    store.commit(staged)
+    store.point({name: folders for name, (folders, _, _) in staged.items()})
     return report, True

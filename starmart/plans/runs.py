@@ -23,6 +23,7 @@ from starmart.plans.pipeline import (
     RunStopped,
     publish_checked,
     read_audit,
+    read_dimension,
     read_quarantine,
     read_star,
     refresh_dimensions,
@@ -133,7 +134,7 @@ def _dimension_from_store(spark: SparkSession, source_dir: str, source: str) ->
     store = _store(spark, f"dim-{source}")
     refresh_dimensions(RawSources(spark, source_dir), store, sources=(source,))
     table, _ = DIMENSION_OF_SOURCE[source]
-    return store.read(table).select(*dim_columns(table))
+    return read_dimension(store, table).select(*dim_columns(table))
 
 
 def stored_customer_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -168,7 +169,7 @@ def dimension_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
     for source in ("customers", "products", "sellers"):
         table, key = DIMENSION_OF_SOURCE[source]
         parts.append(
-            store.read(table).select(
+            read_dimension(store, table).select(
                 F.lit(source.rstrip("s")).alias("dimension"), F.col(key).alias("id"), F.col(LINEAGE).alias("row_seq")
             )
         )

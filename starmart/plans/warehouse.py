@@ -1,17 +1,12 @@
-"""A folder of star tables, each published all or nothing.
-
-Plain Parquet cannot be overwritten while it is read, and an overwrite that
-fails half-way loses the table. So a publish writes a complete new version
-folder and only then appends a commit record naming it; one record can publish
-several tables at once. Readers take the latest committed version of a table;
-a version without a commit record (a stopped or failed write) is never read.
+"""A folder of star tables, published all or nothing by one small pointer file.
+
+A write never touches what readers see: it puts rows into a new folder below the
+table's. Then `current.json` is replaced by one that names the folders which now
+make up each table, several tables at once. A folder that it does not name (of a
+stopped or failed write) is never read. Spark writes and reads the tables; the
+pointer goes through the cluster's Hadoop file system, so the root can be any
+shared file system that the cluster reaches. One writer at a time is assumed.
 Append-only logs (quarantine, audit) are written as new files per run.
-
-Tables are written and read by Spark; the commit records are small files
-written through the cluster's Hadoop file system. So the root can be any shared
-file system the cluster reaches. The store assumes one writer at a time: it
-reads the commit log once and then keeps the current versions in memory,
-updating them as it commits.
 """
 
 from __future__ import annotations
@@ -19,24 +14,23 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-
-# Version name of a table created empty: its rows are none, its schema is in the record.
-EMPTY = "empty"
-
+from pyspark.sql import types as T
 
 class Files:
     """Small-file access through the cluster's Hadoop file system.
 
-    Used only for the store's metadata (commit records, the watermark): writing
-    them with a Spark job would cost a job per record. Files are written under a
-    temporary name and renamed into place, so readers never see half a file.
+    Used only for the store's pointer file and the watermark: writing them with
+    Spark would cost a job each. Files are written under another name and renamed
+    into place, so readers never see half a file.
     """
 
     def __init__(self, spark: SparkSession):
         self._jvm = spark._jvm
+        self._gateway = spark.sparkContext._gateway
         self._conf = spark._jsc.hadoopConfiguration()
 
     def _fs(self, path: str):
@@ -59,6 +53,24 @@ class Files:
             fs.delete(tmp, False)
             raise OSError(f"could not publish {path}")
 
+    def replace_text(self, path: str, text: str) -> None:
+        """Put a file in the place of an older one, in one step where the file system can.
+
+        Where it cannot, a stop between its two steps leaves the complete new file as `<path>.next`.
+        """
+        fs, new = self._fs(f"{path}.next")
+        out = fs.create(new, True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+        hadoop = self._jvm.org.apache.hadoop.fs
+        rename = getattr(hadoop, "Options$Rename")
+        how = self._gateway.new_array(rename, 1)
+        how[0] = rename.OVERWRITE
+        new = fs.makeQualified(new)
+        hadoop.FileContext.getFileContext(new.toUri(), self._conf).rename(new, fs.makeQualified(hadoop.Path(path)), how)
+
     def read_text(self, path: str) -> str:
         fs, p = self._fs(path)
         stream = fs.open(p)
@@ -79,11 +91,6 @@ class Files:
         if fs.exists(p):
             fs.delete(p, True)
 
-    def glob_exists(self, pattern: str) -> bool:
-        fs, p = self._fs(pattern)
-        found = fs.globStatus(p)
-        return found is not None and len(found) > 0
-
     def list_names(self, path: str) -> list[str]:
         fs, p = self._fs(path)
         if not fs.exists(p):
@@ -91,177 +98,87 @@ class Files:
         return sorted(str(st.getPath().getName()) for st in fs.listStatus(p))
 
 
+def part_of(folder: str) -> str:
+    """The partition value of a folder that was staged by a column, else an empty text."""
+    return folder.rpartition("/")[2].partition("=")[2]
+
+
 class TableStore:
-    """Versioned tables and append-only logs under one root folder."""
+    """Tables named by one pointer file, and append-only logs, under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str, new: bool = False):
-        """`new` says the root was just made for this store, so it has no commits yet."""
+        """`new` says the root was just made for this store, so nothing is published yet."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.files = Files(spark)
-        self._heads: dict[str, dict] | None = {} if new else None
-        self._seq = 0
-
-    # ---- commit log --------------------------------------------------------
-    @property
-    def _log(self) -> str:
-        return f"{self.root}/_commits"
-
-    def _load_heads(self) -> dict[str, dict]:
-        """Current version per table: the last record naming it wins."""
-        if self._heads is None:
-            heads: dict[str, dict] = {}
-            for name in self.files.list_names(self._log):
-                if not name.endswith(".json"):
-                    continue
-                records = [json.loads(x) for x in self.files.read_text(f"{self._log}/{name}").splitlines() if x]
-                for r in records:
-                    heads[r["table"]] = r
-                    self._seq = max(self._seq, int(r["seq"]))
-            self._heads = heads
-        return self._heads
-
-    def refresh(self) -> None:
-        """Forget the cached versions; the next access re-reads the commit log."""
-        self._heads = None
-
-    def _append_records(self, records: list[dict]) -> None:
-        heads = self._load_heads()
-        self._seq += 1
-        now = dt.datetime.now(dt.UTC).isoformat()
-        for r in records:
-            r.update(seq=self._seq, committed_at=now)
-        text = "\n".join(json.dumps(r) for r in records) + "\n"
-        self.files.write_text(f"{self._log}/{self._seq:020d}.json", text)
-        for r in records:
-            heads[r["table"]] = r
-
-    def commit(self, versions: dict[str, str], schemas: dict[str, str] | None = None) -> None:
-        """Make staged versions current, all in one record."""
-        schemas = schemas or {}
-        self._append_records(
-            [
-                {"table": name, "version": path.rstrip("/").rsplit("/", 1)[-1], "schema": schemas.get(name)}
-                for name, path in versions.items()
-            ]
-        )
-
-    # ---- versioned tables --------------------------------------------------
-    def exists(self, name: str) -> bool:
-        return name in self._load_heads()
+        self._tables: dict[str, dict] | None = {} if new else None
 
-    def version_path(self, name: str) -> str | None:
-        head = self._load_heads().get(name)
-        if head is None or head["version"] == EMPTY or head.get("parts") is not None:
-            return None
-        return f"{self.root}/{name}/{head['version']}"
+    # ---- the pointer file --------------------------------------------------
+    def _current(self) -> dict[str, dict]:
+        """Table name to its `schema` and `folders`."""
+        if self._tables is None:
+            pointer = f"{self.root}/current.json"
+            found = next((p for p in (pointer, f"{pointer}.next") if self.files.exists(p)), None)
+            self._tables = json.loads(self.files.read_text(found)) if found else {}
+        return self._tables
 
-    def read(self, name: str, fmt: str = "parquet") -> DataFrame | None:
-        """The latest committed version of a table, or None if never published."""
-        head = self._load_heads().get(name)
-        if head is None:
-            return None
-        parts = head.get("parts")
-        if parts is not None:
-            if not parts:
-                return self.spark.createDataFrame([], head["schema"])
-            paths = [f"{self.root}/{name}/{p}" for p in sorted(parts.values())]
-            return self.spark.read.schema(head["schema"]).parquet(*paths)
-        if head["version"] == EMPTY:
-            return self.spark.createDataFrame([], head["schema"])
-        return self.spark.read.format(fmt).load(f"{self.root}/{name}/{head['version']}")
-
-    # ---- tables kept as partitions -----------------------------------------
-    def partitions(self, name: str) -> dict[str, str]:
-        """Partition value -> folder (relative to the table) of a partitioned table."""
-        head = self._load_heads().get(name)
-        return dict(head.get("parts") or {}) if head else {}
-
-    def read_partitions(self, name: str, values) -> DataFrame | None:
-        """Only the named partitions of a partitioned table (None if none exist)."""
-        head = self._load_heads().get(name)
-        parts = self.partitions(name)
-        paths = [f"{self.root}/{name}/{parts[v]}" for v in sorted(values) if v in parts]
-        if not paths:
-            return None
-        return self.spark.read.schema(head["schema"]).parquet(*paths)
+    def point(self, folders: Mapping[str, Iterable[str]], schemas: Mapping[str, T.StructType] | None = None) -> None:
+        """Make each named table consist of the given folders, all in one step.
 
-    def stage_partitions(self, name: str, df: DataFrame, by: str) -> dict[str, str]:
-        """Write `df` partitioned by one column into a new folder; return its partitions.
-
-        The partition column is left out of the files (it is in the folder
-        name), so the table's rows keep their own columns.
-        """
-        version = f"v{dt.datetime.now(dt.UTC):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:12]}"
-        path = f"{self.root}/{name}/{version}"
-        # Rebalance by the partition column: adaptive execution then writes a
-        # few files of a sensible size per partition, splitting a partition
-        # that holds a large share of the rows instead of giving it one task,
-        # and avoiding one small file per task and partition.
-        df.hint("rebalance", by).write.mode("errorifexists").partitionBy(by).parquet(path)
-        prefix = f"{by}="
-        return {
-            n[len(prefix):]: f"{version}/{n}" for n in self.files.list_names(path) if n.startswith(prefix)
-        }
-
-    def commit_partitions(self, name: str, new_parts: dict[str, str], replaced, schema: str) -> None:
-        """Replace some partitions of a table in one commit; the others stay as they are.
-
-        `replaced` names every partition the new folders supersede, including
-        ones that end up with no rows.
+        A table keeps its schema unless a new one is given.
         """
-        self.commit_partition_sets([(name, new_parts, replaced, schema)])
+        tables = dict(self._current())
+        for name, own in folders.items():
+            schema = schemas[name].jsonValue() if schemas and name in schemas else tables[name]["schema"]
+            tables[name] = {"schema": schema, "folders": sorted(own)}
+        self.files.replace_text(f"{self.root}/current.json", json.dumps(tables, indent=1))
+        self._tables = tables
+
+    def create_if_absent(self, schemas: Mapping[str, str]) -> None:
+        """Create empty tables (name -> DDL schema) that do not exist."""
+        missing = {n: T.StructType.fromDDL(s) for n, s in schemas.items() if not self.exists(n)}
+        if missing:
+            self.point({n: () for n in missing}, missing)
 
-    def commit_partition_sets(self, changes) -> None:
-        """Several `commit_partitions` changes in one record.
+    # ---- tables ------------------------------------------------------------
+    def exists(self, name: str) -> bool:
+        return name in self._current()
 
-        Each change is (name, new, replaced, schema) or (name, new, replaced,
-        schema, properties); properties (such as a bucket count) are kept in
-        the table's record and read back with `table_property`.
-        """
-        records = []
-        for change in changes:
-            name, new_parts, replaced, schema = change[:4]
-            props = change[4] if len(change) > 4 else {}
-            parts = self.partitions(name)
-            for v in replaced:
-                parts.pop(v, None)
-            parts.update(new_parts)
-            records.append(
-                {"table": name, "version": f"parts-{self._seq + 1}", "parts": parts, "schema": schema, **props}
-            )
-        self._append_records(records)
-
-    def table_property(self, name: str, key: str):
-        head = self._load_heads().get(name)
-        return None if head is None else head.get(key)
-
-    def stage(self, name: str, df: DataFrame, fmt: str = "parquet") -> str:
-        """Write a new, uncommitted version of a table; return its path."""
-        version = f"v{dt.datetime.now(dt.UTC):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:12]}"
-        path = f"{self.root}/{name}/{version}"
-        df.write.mode("errorifexists").format(fmt).save(path)
-        return path
+    def folders(self, name: str) -> list[str]:
+        """The folders, below the table's own, that make up a table."""
+        return list(self._current().get(name, {}).get("folders", ()))
 
-    def publish(self, name: str, df: DataFrame, fmt: str = "parquet") -> str:
-        """Write `df` as the new version of a table, all or nothing."""
-        path = self.stage(name, df, fmt)
-        self.commit({name: path})
-        return path
+    def read(self, name: str, folders: Iterable[str] | None = None) -> DataFrame | None:
+        """A published table, or None if there is none; only some folders (staged ones too) if named."""
+        if not self.exists(name):
+            return None
+        schema = T.StructType.fromJson(self._current()[name]["schema"])
+        paths = [f"{self.root}/{name}/{f}" for f in (self.folders(name) if folders is None else folders)]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def create_if_absent(self, schemas: dict[str, str], partitioned=()) -> None:
-        """Create empty tables (name -> DDL schema) that do not exist, in one commit.
+    def stage(self, name: str, df: DataFrame, by: str | None = None) -> list[str]:
+        """Write rows to a new folder that no reader sees yet; return the folders to `point` to.
 
-        Tables named in `partitioned` are created as partitioned tables.
+        With `by` there is one folder for each value of that column, which is left out
+        of the files. Rows are rebalanced by it first: Spark then writes a few files of a
+        sensible size for each value, and splits one that holds a large share of the rows.
         """
-        missing = {n: s for n, s in schemas.items() if not self.exists(n)}
-        if missing:
-            self._append_records(
-                [
-                    {"table": n, "version": EMPTY, "schema": sc, **({"parts": {}} if n in partitioned else {})}
-                    for n, sc in missing.items()
-                ]
-            )
+        version = f"v{dt.datetime.now(dt.UTC):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/{name}/{version}"
+        if by is None:
+            df.write.parquet(path)
+            return [version]
+        df.hint("rebalance", by).write.partitionBy(by).parquet(path)
+        return [f"{version}/{n}" for n in self.files.list_names(path) if n.startswith(f"{by}=")]
+
+    def discard(self, name: str, folders: Iterable[str]) -> None:
+        """Delete folders that this run has staged and does not publish."""
+        for folder in folders:
+            self.files.delete_tree(f"{self.root}/{name}/{folder}")
+
+    def publish(self, name: str, df: DataFrame) -> None:
+        """Write `df` as the new content of a table, all or nothing."""
+        self.point({name: self.stage(name, df)}, {name: df.schema})
 
     # ---- append-only logs --------------------------------------------------
     def log_path(self, name: str) -> str:

@@ -1,10 +1,16 @@
 """Run sequences of the load: full load, rerun, restart after a stop, failure, mark state."""
 
+import datetime as dt
+from decimal import Decimal
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, spark_rows
-from starmart.plans.pipeline import LoadFailed, RunStopped, STEPS, read_audit, read_star, run_load
+from starmart.operators.facts import FACT_SCHEMA
+from starmart.plans import pipeline
+from starmart.plans.pipeline import LoadFailed, RunStopped, STEPS, read_audit, read_star, refresh_dimensions, run_load
 from starmart.plans.star import RawSources, StarBuild
 from starmart.plans.warehouse import TableStore
 from starmart.plans.watermark import load_watermark, save_watermark
@@ -136,8 +142,6 @@ def test_load_without_persisting_sources_is_the_same(spark, full, workdir):
 def test_refresh_over_an_earlier_refresh_equals_one_refresh(spark, full, workdir):
     import tempfile
 
-    from starmart.plans.pipeline import refresh_dimensions
-
     source, _, _, _ = full
     layered = TableStore(spark, workdir, new=True)
     refresh_dimensions(RawSources(spark, source, max_batch=5), layered)
@@ -145,7 +149,7 @@ def test_refresh_over_an_earlier_refresh_equals_one_refresh(spark, full, workdir
     single = TableStore(spark, tempfile.mkdtemp(prefix="single-"), new=True)
     refresh_dimensions(RawSources(spark, source), single)
     for table in ("dim_customer", "dim_product", "dim_seller"):
-        assert sorted(spark_rows(layered.read(table))) == sorted(spark_rows(single.read(table)))
+        assert sorted(spark_rows(pipeline.read_dimension(layered, table))) == sorted(spark_rows(pipeline.read_dimension(single, table)))
 
 
 def test_failed_merge_leaves_the_target_unchanged(spark, workdir):
@@ -190,22 +194,67 @@ def test_unknown_or_missing_sources_raise(spark, root, workdir):
         read_source(spark, workdir, "orders")
 
 
-def test_dimension_bucket_count_is_fixed_per_table(spark, full, workdir):
-    from starmart.plans.pipeline import DIM_BUCKETS_CONF, dimension_buckets, refresh_dimensions
+def files_below(folder):
+    return {str(p) for p in Path(folder).rglob("*.parquet")}
+
 
+def test_unchanged_refresh_writes_no_dimension_files(spark, full, workdir):
     source, _, _, star = full
     store = TableStore(spark, workdir, new=True)
-    spark.conf.set(DIM_BUCKETS_CONF, "3")
-    try:
-        refresh_dimensions(RawSources(spark, source, max_batch=4), store)
-        spark.conf.set(DIM_BUCKETS_CONF, "5")
-        refresh_dimensions(RawSources(spark, source), store)
-    finally:
-        spark.conf.unset(DIM_BUCKETS_CONF)
-    assert dimension_buckets(TableStore(spark, workdir), "dim_customer") == 3
-    assert len(TableStore(spark, workdir).partitions("dim_customer")) <= 3
-    got = read_star(TableStore(spark, workdir))
-    assert sorted(spark_rows(got["dim_customer"])) == star["dim_customer"]
+    refresh_dimensions(RawSources(spark, source, max_batch=11), store)
+    tables = {t: files_below(f"{workdir}/{t}") for t in DIMS[:3]}
+    refresh_dimensions(RawSources(spark, source, max_batch=11), store)
+    refresh_dimensions(RawSources(spark, source, max_batch=4), store)  # older records change nothing either
+    assert {t: files_below(f"{workdir}/{t}") for t in DIMS[:3]} == tables
+    refresh_dimensions(RawSources(spark, source), store)
+    for table in DIMS[:3]:
+        own = store.folders(table)
+        assert len(own) <= 2 and store.read(table, own[1:]).count() < store.read(table, own[:1]).count()
+        assert sorted(spark_rows(read_star(store)[table])) == star[table]
+
+
+def test_many_upserts_of_a_dimension_are_merged(spark, workdir, monkeypatch):
+    """Sellers made up for the test."""
+    monkeypatch.setattr(pipeline, "MOST_FOLDERS", 2)
+    store = TableStore(spark, workdir, new=True)
+    pipeline.init_star(store)
+    for n in range(1, 7):
+        rows = [("a", 1, f"town {n}", "XX", n), (f"s{n}", None, None, "XX", 100 + n), ("old", n, "first", "XX", 50 - n)]
+        delta = spark.createDataFrame(rows, "seller_id string, seller_zip_code_prefix int, seller_city string, seller_state string, row_seq long")
+        store.point({"dim_seller": pipeline.stage_dimension_upsert(store, "dim_seller", delta)})
+        assert len(store.folders("dim_seller")) <= 2
+    got = {r.seller_id: (r.seller_zip_code_prefix, r.seller_city) for r in read_star(store)["dim_seller"].collect()}
+    assert got == {"a": (1, "town 6"), "old": (1, "first"), **{f"s{n}": (None, None) for n in range(1, 7)}}
+
+
+def fact_row(order, day, status="delivered"):
+    return (f"{order}_1", order, 1, "c", "p", "s", None, status, dt.datetime.fromisoformat(day), None, Decimal("1.00"), Decimal("0.50"), None)
+
+
+def test_an_upsert_opens_only_the_months_it_touches(spark, workdir):
+    """Facts made up for the test: three months, then one order moves from the first to the third."""
+    store = TableStore(spark, workdir, new=True)
+    pipeline.init_star(store)
+    months = ("2023-01-05", "2023-02-05", "2023-03-05")
+    pipeline.upsert_fact(store, spark.createDataFrame([fact_row(f"{o}{m[5:7]}", m) for m in months for o in "ab"], FACT_SCHEMA))
+    before = store.folders("fact_orders")
+    opened, read = [], store.read
+    store.read = lambda name, folders=None: (opened.extend((name, f) for f in (store.folders(name) if folders is None else folders)), read(name, folders))[1]
+    pipeline.upsert_fact(store, spark.createDataFrame([fact_row("new", "2023-03-09")], FACT_SCHEMA))
+    assert {f[-7:] for name, f in opened if name == "fact_orders" and "=" in f} == {"2023-03"}
+    assert store.folders("fact_orders")[:2] == before[:2]
+    opened.clear()
+    pipeline.upsert_fact(store, spark.createDataFrame([fact_row("a01", "2023-03-10", "shipped")], FACT_SCHEMA))
+    assert {f[-7:] for name, f in opened if name == "fact_orders" and "=" in f} == {"2023-01", "2023-03"}
+    got = sorted((r.order_id, str(r.order_purchase_timestamp)[:10]) for r in read("fact_orders").collect())
+    assert got == [("a01", "2023-03-10"), ("a02", months[1]), ("a03", months[2]), ("b01", months[0]), ("b02", months[1]), ("b03", months[2]), ("new", "2023-03-09")]
+
+
+def test_an_interrupted_replacement_of_the_pointer_is_completed(spark, workdir):
+    store = TableStore(spark, workdir, new=True)
+    store.publish("t", spark.range(3))
+    Path(f"{workdir}/current.json").rename(f"{workdir}/current.json.next")  # as a stop between delete and rename leaves it
+    assert TableStore(spark, workdir).read("t").count() == 3
 
 
 def test_upsert_into_a_star_published_in_one_piece_keeps_all_rows(spark, root, workdir):
@@ -217,7 +266,7 @@ def test_upsert_into_a_star_published_in_one_piece_keeps_all_rows(spark, root, w
     _, published = publish_checked(store, StarBuild(raw).tables())
     assert published
     rows = store.read("fact_orders").count()
-    upsert_fact(store, store.read("fact_orders").limit(1), "one")
+    upsert_fact(store, store.read("fact_orders").limit(1))
     assert store.read("fact_orders").count() == rows
     run_load(raw, store)
     assert store.read("fact_orders").count() == rows
