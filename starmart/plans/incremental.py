@@ -45,11 +45,11 @@ def extract_count(spark: SparkSession, source_dir: str, sources=STAR_SOURCES) ->
 
 
 def replay_extracts(
-    spark: SparkSession, source_dir: str, store: TableStore, runs: int | None = None
+    spark: SparkSession, source_dir: str, store: TableStore, runs: int | None = None, change_feed: bool = False
 ) -> list[RunResult]:
     """Run the load once per extract, 1..runs, against one table store."""
     runs = extract_count(spark, source_dir) if runs is None else runs
-    return [run_load(RawSources(spark, source_dir, max_batch=r), store) for r in range(1, runs + 1)]
+    return [run_load(RawSources(spark, source_dir, max_batch=r), store, change_feed=change_feed) for r in range(1, runs + 1)]
 
 
 @dataclass

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
@@ -122,8 +122,13 @@ def read_dimension(store: TableStore, table: str, folders: list[str] | None = No
     return latest_by_key(rows.select("*", newest), [key], "newest").drop("newest")
 
 
+def values_hash(columns: Sequence[str]) -> F.Column:
+    """A hash of a row's values; Spark's skips nulls, so which columns are null is hashed too."""
+    return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+
+
 def with_hash(delta: DataFrame, table: str) -> DataFrame:
-    return delta.withColumn(ROW_HASH, F.xxhash64(*[F.col(c) for c in dim_columns(table)]))
+    return delta.withColumn(ROW_HASH, values_hash(dim_columns(table)))
 
 
 def stage_dimension_upsert(store: TableStore, table: str, delta: DataFrame, ordered: bool = True) -> list[str]:
@@ -211,6 +216,38 @@ def stage_fact_upsert(store: TableStore, delta: DataFrame) -> dict[str, list[str
     return {"fact_orders": kept + new, ORDERS_BY_MONTH: untouched(ORDERS_BY_MONTH) + _stage_orders_by_month(store, new)}
 
 
+# ---- what a run has changed ------------------------------------------------
+# One folder per run: table_name, row_key (the key as text) and change, insert or update.
+CHANGES = "change_feed"
+CHANGES_SCHEMA = "run int, table_name string, row_key string, change string"
+
+
+def stage_changes(store: TableStore, staged: Mapping[str, list[str]]) -> dict[str, list[str]]:
+    """Stage the star rows that publishing `staged` would add or change; return the feed's folders with them.
+
+    Only folders that come or go are compared: new records of dimensions with the
+    rows they replace, and rewritten months of the fact with what they held. A row
+    written again with the same values is no change.
+    """
+    store.create_if_absent({CHANGES: CHANGES_SCHEMA})
+    parts = []
+    for table in STAR_TABLES:
+        before, after = store.folders(table), staged.get(table, store.folders(table))
+        come, go = [f for f in after if f not in before], [f for f in before if f not in after]
+        if not come:
+            continue
+        upserted = table in DIM_COLUMNS and table != "dim_date"
+        old = read_dimension(store, table) if upserted else store.read(table, go)
+        new = read_dimension(store, table, come) if upserted else store.read(table, come)
+        key, *values = dim_columns(table) if table in DIM_COLUMNS else old.columns
+        old, new = (df.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), values_hash(values).alias(name)) for df, name in ((old, "was"), (new, "is")))
+        changed = new.join(old, "key", "left").where("was is null or was <> is")
+        parts.append(changed.select(F.lit(table).alias("table_name"), F.col("key").cast("string").alias("row_key"), F.expr("if(was is null, 'insert', 'update')").alias("change")))
+    feed = store.folders(CHANGES)
+    changes = reduce(DataFrame.unionByName, parts) if parts else store.read(CHANGES, []).drop("run")
+    return {CHANGES: feed + store.stage(CHANGES, changes.select(F.lit(len(feed) + 1).alias("run"), "*"))}
+
+
 def upsert_fact(store: TableStore, delta: DataFrame) -> None:
     """Upsert fact rows by fact_key (see `stage_fact_upsert`) and publish them."""
     store.point(stage_fact_upsert(store, delta))
@@ -244,7 +281,9 @@ class _Run:
         stop_before,
         persist_sources: bool = False,
         rules: Mapping[str, RuleSet] = RULES,
+        change_feed: bool = False,
     ):
+        self.change_feed = change_feed
         self.raw = raw
         self.rules = rules
         self.persist_sources = persist_sources
@@ -349,6 +388,8 @@ class _Run:
                     new_mark = mark
         else:
             self.counts["items"] = (0, 0, 0)
+        if self.change_feed:
+            staged |= stage_changes(self.store, staged)
         self.step("fact_commit")
         self.store.point(staged)
 
@@ -369,6 +410,7 @@ def run_load(
     stop_before: str | None = None,
     persist_sources: bool = False,
     rules: Mapping[str, RuleSet] = RULES,
+    change_feed: bool = False,
 ) -> RunResult:
     """Run the load once against a table store.
 
@@ -377,7 +419,8 @@ def run_load(
     saved mark. `stop_before` stops the run before one of `STEPS`, leaving
     whatever state a stop at that point leaves. `rules` replaces the built-in
     validation rules per source. Tables that break a constraint fail the load
-    (`LoadFailed`) before anything but the quarantine is written.
+    (`LoadFailed`) before anything but the quarantine is written. With `change_feed`
+    the run's inserts and updates are published with it, in the table of that name.
 
     Each validated source feeds two to four writes (quarantine, dimension or
     semi join, dates, fact), which read and validate the columns they need again.
@@ -386,7 +429,7 @@ def run_load(
     """
     if stop_before is not None and stop_before not in STEPS:
         raise ValueError(f"unknown step {stop_before!r}; one of {STEPS}")
-    return _Run(raw, store, run_timestamp, stop_before, persist_sources, rules).run()
+    return _Run(raw, store, run_timestamp, stop_before, persist_sources, rules, change_feed).run()
 
 
 

@@ -20,6 +20,7 @@ from starmart.operators.validate import REASON, RULES, RuleSet
 from starmart.plans.incremental import IncrementalHistory, extract_count, replay_extracts, rows_gained
 from starmart.plans.pipeline import (
     AUDIT_SOURCES,
+    CHANGES,
     RunStopped,
     publish_checked,
     read_audit,
@@ -29,6 +30,7 @@ from starmart.plans.pipeline import (
     refresh_dimensions,
     run_load,
 )
+from starmart.plans.sketches import active_buyers, update_sketches
 from starmart.plans.star import RawSources, StarBuild
 from starmart.plans.warehouse import TableStore
 from starmart.plans.watermark import save_watermark, watermark_frame
@@ -129,6 +131,13 @@ def kpi_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpis.run_kpi_suite(spark, kpis.standard_kpis(star))
 
 
+def rolling_active_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate buyers per state in the twelve months up to each month, from sketches kept beside the fact of a full load."""
+    store = _full_load(spark, source_dir, "active-buyers")
+    update_sketches(store)
+    return active_buyers(store, months=12)
+
+
 # ---- dimensions through the store ------------------------------------------
 def _dimension_from_store(spark: SparkSession, source_dir: str, source: str) -> DataFrame:
     store = _store(spark, f"dim-{source}")
@@ -199,6 +208,13 @@ def replayed_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_star(store)["fact_orders"]
 
 
+def replayed_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the load once per extract; the star rows that each run added or changed."""
+    store = _store(spark, "change-feed")
+    replay_extracts(spark, source_dir, store, change_feed=True)
+    return store.read(CHANGES)
+
+
 def mark_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The saved watermark after each run over the extracts, from the one-plan history."""
     return IncrementalHistory.of(spark, source_dir).watermark_history()

@@ -152,6 +152,8 @@ def normalize_missing(df: DataFrame) -> DataFrame:
 # differs from the first file's is refused instead of read by position.
 CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "inferSchema": "false", "enforceSchema": "false"}
 
+# Files are ranked in steps of 8 TiB, so that a rank and a place in its file make one number.
+_MOST_FILE_BYTES = 1 << 43
 # Rows that one task can read are numbered below 2^33 by Spark.
 _ROWS_PER_TASK = 1 << 33
 
@@ -159,26 +161,42 @@ _ROWS_PER_TASK = 1 << 33
 def landing_order(df: DataFrame, files: list[str]) -> DataFrame:
     """Add `row_seq`: rows of later files, by name, and rows further down in a file come later.
 
-    Each file must be read by one task, as CSV with line breaks in values is;
-    deliver large sources in many files. The numbers order the rows of one
+    A file may be read by several tasks, each from another byte on. A row's place is
+    that byte plus its number in the task. Since a row takes a byte at least, it
+    stays below the place of the next task's rows. The numbers order the rows of one
     read; they are not comparable with those of another delivery.
     """
     # Spark writes one and the same file as `file:///a` in listings and `file:/a` in rows.
     scheme = r"^[^:/]+:/+"
-    place = F.monotonically_increasing_id() % F.lit(_ROWS_PER_TASK)
+    place = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % F.lit(_ROWS_PER_TASK)
     placed = df.withColumn("__place", place).withColumn(
         "__file", F.regexp_replace(F.col("_metadata.file_path"), scheme, "")
     )
-    # The list of files is no larger than the listing every scan already holds.
     names = [re.sub(scheme, "", f) for f in sorted(files, key=unquote)]
     ranks = df.sparkSession.createDataFrame(list(enumerate(names)), "__rank long, __file string")
     return (
-        placed.join(F.broadcast(ranks), "__file", "left")
-        .withColumn("row_seq", F.col("__rank") * F.lit(_ROWS_PER_TASK) + F.col("__place"))
+        placed.join(ranks, "__file", "left")
+        .withColumn("row_seq", F.col("__rank") * F.lit(_MOST_FILE_BYTES) + F.col("__place"))
         .drop("__file", "__rank", "__place")
     )
 
 
+def csv_options(spark: SparkSession, path: str) -> dict[str, str]:
+    """Options to read a delivered CSV source: by several tasks per file if no value holds a line break.
+
+    A quoted value that goes on in the next line leaves a line with an odd number of
+    quotes. Looking for one takes a quick pass over the lines, which is spared
+    where all files together are too small to be split.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    size = folder.getFileSystem(spark._jsc.sc().hadoopConfiguration()).getContentSummary(folder).getLength()
+    if size <= spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes():
+        return CSV_OPTIONS
+    quotes = F.length(F.regexp_replace("value", '[^"]', ""))
+    broken = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    return {**CSV_OPTIONS, "multiLine": str(broken).lower()}
+
+
 def read_source(
     spark: SparkSession,
     source_dir: str,
@@ -186,7 +204,7 @@ def read_source(
     fmt: str = "parquet",
     max_batch: int | None = None,
     min_batch: int | None = None,
-    **csv_options: str,
+    **options: str,
 ) -> DataFrame:
     """Read one raw source with missing-value tokens as nulls.
 
@@ -196,7 +214,8 @@ def read_source(
     `max_batch` reads the source as it stood at that extract (batch_id <= n);
     `min_batch` reads only the extracts from that one on (batch_id >= n).
     CSV files are read with a header and every column as text; where they carry
-    no `row_seq`, the order of files and rows stands in for it. An unknown
+    no `row_seq`, the order of files and rows stands in for it. Other CSV options
+    can be given by name. An unknown
     source name raises ValueError; a missing file raises FileNotFoundError.
     """
     if name not in SOURCES:
@@ -206,7 +225,7 @@ def read_source(
     if not source_exists(spark, source_dir, name, fmt):
         raise FileNotFoundError(path)
     if fmt == "csv":
-        df = spark.read.options(**{**CSV_OPTIONS, **csv_options}).csv(path)
+        df = spark.read.options(**({**CSV_OPTIONS, **options} if options else csv_options(spark, path))).csv(path)
         if src.has_row_seq and "row_seq" not in df.columns:
             df = landing_order(df, df.inputFiles())
         for c in src.landing_columns:

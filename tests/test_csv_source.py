@@ -2,7 +2,7 @@
 
 from compare import assert_same_rows, duck, duck_rows, spark_rows
 from starmart.plans import jobs_sql, runs
-from starmart.sources.raw import ALL_SOURCES, SOURCES, read_source, source_path, source_profile
+from starmart.sources.raw import ALL_SOURCES, SOURCES, csv_options, landing_order, read_source, source_path, source_profile
 
 
 def deliver(df, path):
@@ -40,6 +40,23 @@ def test_later_files_and_rows_land_later(spark, workdir):
     assert len({r.row_seq for r in rows}) == len(rows)
 
 
+def test_one_large_file_is_read_by_several_tasks_in_order(spark, workdir):
+    """Sellers made up for the test; the second file has a line break in a value."""
+    for name, city in (("plain", "town"), ("broken", '"line\nbreak"')):
+        with open(f"{workdir}/{name}.csv", "w") as f:
+            f.write("seller_id,seller_zip_code_prefix,seller_city,seller_state\n" + "".join(f's{n},{n},"a ""{n}""",SP\n' for n in range(5000)) + f"last,5000,{city},SP\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        for name, tasks in (("plain", 4), ("broken", 1)):
+            df = spark.read.options(**csv_options(spark, f"{workdir}/{name}.csv")).csv(f"{workdir}/{name}.csv")
+            assert (df.rdd.getNumPartitions() >= tasks) and (tasks > 1 or df.rdd.getNumPartitions() == 1)
+            rows = landing_order(df, df.inputFiles()).orderBy("row_seq").collect()
+            assert [int(r.seller_zip_code_prefix) for r in rows] == list(range(5001)) and len({r.row_seq for r in rows}) == 5001
+            assert rows[7].seller_city == 'a "7"' and rows[-1].seller_city in ("town", "line\nbreak")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_profile_counts_every_column(spark, root, workdir):
     source = f"{root}/odd"
     con = duck(source)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows, spark_rows
 from starmart.plans.incremental import IncrementalHistory, replay_extracts
-from starmart.plans.pipeline import read_quarantine, read_star
+from starmart.plans.pipeline import CHANGES, RunStopped, read_quarantine, read_star, run_load
+from starmart.plans.star import RawSources
 from starmart.plans.warehouse import TableStore
 
 
@@ -66,3 +67,19 @@ def test_late_rows_never_reach_the_fact(replay):
     late = history.late_orders()
     assert late.filter(F.col("batch_id") == 1).count() == 0
     assert late.filter(F.col("order_purchase_timestamp") > F.col("mark_at_arrival").cast("timestamp_ntz")).count() == 0
+
+
+def test_change_feed_tells_every_change_of_the_star_once(spark, root, workdir):
+    """Compared with the whole star after each run; the third run is stopped once before it publishes."""
+    store, source = TableStore(spark, workdir, new=True), f"{root}/sf0.001"
+    want, before = [], {}
+    for run in range(1, 5):
+        if run == 3:
+            with pytest.raises(RunStopped):
+                run_load(RawSources(spark, source, max_batch=run), store, stop_before="fact_commit", change_feed=True)
+        run_load(RawSources(spark, source, max_batch=run), store, change_feed=True)
+        after = {(name, str(r[0])): tuple(r) for name, df in read_star(store).items() for r in df.collect()}
+        want += [(run, *k, "update" if k in before else "insert") for k, row in after.items() if before.get(k) != row]
+        before = after
+    assert sorted(tuple(r) for r in store.read(CHANGES).collect()) == sorted(want)
+    assert {w[3] for w in want} == {"insert", "update"}
