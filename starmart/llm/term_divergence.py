@@ -153,7 +153,9 @@ def source_divergence(docs: DataFrame, min_documents: int = 3, top_terms: int =
 
     rows = scored.groupBy("lang", "term").agg(F.sort_array(F.collect_list(F.struct("source", "p", "zero"))).alias("path"))
     rows = staged(rows.groupBy("lang", "path").agg(F.count(F.lit(1)).alias("terms")), "term-rows")
-    both = rows.orderBy("lang", "path").mapInArrow(_pair_corrections, "lang string, source string, item string, value long")
+    # Rows that begin alike meet in one task, next to each other.
+    sorted_rows = rows.repartition("lang", F.slice("path", 1, 4)).sortWithinPartitions("lang", "path")
+    both = sorted_rows.mapInArrow(_pair_corrections, "lang string, source string, item string, value long")
 
     others = groups.select("lang", F.col("source").alias("item"), F.col("zero").alias("q"))
     neither = groups.join(others, "lang").where("source <> item")
