@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +36,10 @@ class LineRuns:
         self.min_documents, self.fanout = min_documents, fanout
         self.levels: list[list[DataFrame]] = [[]]
 
-    def _run(self, counts: DataFrame) -> DataFrame:
+    def _run(self, counts: DataFrame, known: DataFrame | None = None) -> DataFrame:
         merged = counts.groupBy(*_HASH).agg(F.sum("n").alias("n"))
+        if known is not None:
+            merged = merged.join(known, _HASH, "left_anti")
         return staged(merged.sortWithinPartitions(*_HASH), "line-run")
 
     def _all(self) -> list[DataFrame]:
@@ -47,26 +50,18 @@ class LineRuns:
         runs = self._all()
         if not runs:
             return None
-        every = runs[0]
-        for run in runs[1:]:
-            every = every.unionByName(run)
-        return every.groupBy(*_HASH).agg(F.sum("n").alias("n")).where(F.col("n") >= self.min_documents).select(*_HASH)
+        return reduce(DataFrame.unionByName, runs).groupBy(*_HASH).agg(F.sum("n").alias("n")).where(F.col("n") >= self.min_documents).select(*_HASH)
 
     def add(self, batch: DataFrame) -> None:
-        """Add a batch of (h1, h2, n); hashes that are common by the compacted runs are left out."""
-        compacted = [run for level in self.levels[1:] for run in level]
-        for run in compacted:
-            batch = batch.join(run.where(F.col("n") >= self.min_documents), _HASH, "left_anti")
-        self.levels[0].append(self._run(batch))
+        """Add a batch of (h1, h2, n); hashes that an earlier run shows to be common are left out."""
+        known = [run.where(F.col("n") >= self.min_documents).select(*_HASH) for run in self._all()]
+        self.levels[0].append(self._run(batch, reduce(DataFrame.unionByName, known) if known else None))
         for i, level in enumerate(self.levels):
             if len(level) < self.fanout:
                 break
-            every = level[0]
-            for run in level[1:]:
-                every = every.unionByName(run)
             if i + 1 == len(self.levels):
                 self.levels.append([])
-            self.levels[i + 1].append(self._run(every))
+            self.levels[i + 1].append(self._run(reduce(DataFrame.unionByName, level)))
             level.clear()
 
 

@@ -22,8 +22,6 @@ from starmart.llm.batches import one_array, parts, sums, with_batch_columns, wor
 #: Kinds of bytes whose share in a line is a feature.
 KINDS = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"!?", b".,;:'\"()-", b"|", b"*&%$#@^~=+<>{}[]\\/_", b" \t"]
 _SHAPES = len(KINDS) + 4
-#: At most this many labelled documents, and lines of each, are used to fit the weights.
-SAMPLE_DOCUMENTS, SAMPLE_LINES = 6000, 100
 
 
 def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -118,16 +116,23 @@ def fit_field(features: np.ndarray, weight: np.ndarray, starts: np.ndarray, qual
     return LineField(field.weights, field.stay, (float(curve[0]), float(curve[1])))
 
 
-def learn_quality(docs: DataFrame, text: str = "text", quality: str = "quality") -> LineField | None:
-    """Fit on a sample of the labelled rows, chosen by the hash of their text; None if none has a label."""
-    labelled = docs.where(F.col(quality).isNotNull()).select(F.col(text).alias("text"), F.col(quality).cast("int").alias("quality"))
-    share = min(1.0, SAMPLE_DOCUMENTS / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).limit(2 * SAMPLE_DOCUMENTS)
+def learn_quality(docs: DataFrame, text: str = "text", quality: str = "quality", sample_documents: int = 6000, sample_lines: int = 200_000) -> LineField | None:
+    """Fit on a sample of the labelled rows, chosen by the hash of their text; None if none has a label.
+
+    The sample holds about `sample_documents` whole texts or `sample_lines` lines,
+    whichever is less. A text with a hundredth of these lines or more is not sampled.
+    """
+    lines = F.length(F.regexp_replace(F.coalesce(text, F.lit("")), "[^\n]", "")) + 1
+    labelled = docs.where(F.col(quality).isNotNull() & (lines < sample_lines / 100))
+    rows, every = labelled.agg(F.count(F.lit(1)), F.sum(lines)).first()
+    share = min(1.0, sample_documents / max(1, rows), sample_lines / max(1, every or 0))
+    labelled = labelled.select(F.col(text).alias("text"), F.col(quality).cast("int").alias("quality"))
+    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(2**62)) <= int(share * 2**62)).limit(2 * sample_documents)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts(batches, 0):
             features, weight, starts = line_features(batch.column(0))
-            rows = [(features[a:b][:SAMPLE_LINES].tobytes(), weight[a:b][:SAMPLE_LINES].tobytes()) for a, b in zip(starts[:-1], starts[1:], strict=True)]
+            rows = [(features[a:b].tobytes(), weight[a:b].tobytes()) for a, b in zip(starts[:-1], starts[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(1), *(pa.array(column, pa.binary()) for column in zip(*rows, strict=True))], ["quality", "features", "weight"])
 
     found = sample.mapInArrow(describe, "quality int, features binary, weight binary").toArrow()
