@@ -116,16 +116,16 @@ def fit_field(features: np.ndarray, weight: np.ndarray, starts: np.ndarray, qual
     return LineField(field.weights, field.stay, (float(curve[0]), float(curve[1])))
 
 
-def learn_quality(docs: DataFrame, text: str = "text", quality: str = "quality", sample_documents: int = 6000, sample_lines: int = 200_000) -> LineField | None:
+def learn_quality(docs: DataFrame, text: str = "text", quality: str = "quality", sample_documents: int = 6000, most_lines: int = 2000) -> LineField | None:
     """Fit on a sample of the labelled rows, chosen by the hash of their text; None if none has a label.
 
-    The sample holds about `sample_documents` whole texts or `sample_lines` lines,
-    whichever is less. A text with a hundredth of these lines or more is not sampled.
+    The sample holds about `sample_documents` whole texts; texts of more than
+    `most_lines` lines are not sampled.
     """
+    # Texts are told by conditions on them alone, so that Spark applies these before it joins labels to texts.
     lines = F.length(F.regexp_replace(F.coalesce(text, F.lit("")), "[^\n]", "")) + 1
-    labelled = docs.where(F.col(quality).isNotNull() & (lines < sample_lines / 100))
-    rows, every = labelled.agg(F.count(F.lit(1)), F.sum(lines)).first()
-    share = min(1.0, sample_documents / max(1, rows), sample_lines / max(1, every or 0))
+    labelled = docs.where(F.col(quality).isNotNull() & (lines <= most_lines))
+    share = min(1.0, sample_documents / max(1, labelled.count()))
     labelled = labelled.select(F.col(text).alias("text"), F.col(quality).cast("int").alias("quality"))
     sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(2**62)) <= int(share * 2**62)).limit(2 * sample_documents)
 
