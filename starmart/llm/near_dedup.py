@@ -4,8 +4,9 @@ Sixteen small collections of three minhashes each are computed once; every pair
 of collections forms the key of one of 120 tables, so 48 minhashes do the work of
 720. Two texts whose shingle sets overlap by 0.8 miss each other in all tables
 with a probability of 2 in 10,000, at 0.85 of 1 in 100,000. Rows that meet in a table become candidates
-of one central text (the hub), are dealt into blocks of bounded size and are then
-compared on their full shingle sets.
+of one central text (the hub) and are compared on their full shingle sets: first in
+blocks of bounded size that all hold the hub, then those that no link ties to the hub
+with all others. So the work on a large group of near copies grows with its size.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from starmart.llm.batches import parts, staged, words
 
 SHINGLE = 5
 COLLECTIONS, HASHES = 16, 3
-#: Members of a hub are compared in blocks: small ones, until a group needs more than `SPREAD` of them; never over `BLOCK`.
-SMALL_BLOCK, SPREAD, BLOCK = 128, 20, 4096
+#: About as many texts of a group are compared in one block.
+BLOCK = 512
 _ODD = np.random.default_rng(7).integers(1 << 40, 1 << 63, (2, COLLECTIONS * HASHES), dtype=np.uint64) | np.uint64(1)
 
 
@@ -86,35 +87,72 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _links(percent: int, members: pa.Table) -> pa.Table:
-    """Edges that connect the texts of a block whose sets overlap by `percent` of their union, directly or through others."""
-    nodes = members["node"].to_pylist()
-    sets, starts = shingle_sets(members["text"])
-    n, size = len(nodes), np.diff(starts)
-    distinct, which, times = np.unique(sets, return_inverse=True, return_counts=True)
+def _overlaps(percent: int, texts: pa.Array, of: np.ndarray) -> np.ndarray:
+    """Whether the shingle sets of the texts `of` (rows) and of all texts (columns) overlap by `percent` of their union."""
+    sets, starts = shingle_sets(texts)
+    n, size = len(texts), np.diff(starts)
+    _, which, times = np.unique(sets, return_inverse=True, return_counts=True)
     shared = times > 1
     column = np.cumsum(shared) - 1
     row = np.repeat(np.arange(n), size)[shared[which]]
     column = column[which[shared[which]]]
-    both = np.zeros((n, n), np.float32)
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
+    both = np.zeros((len(of), n), np.float32)
     for low in range(0, int(shared.sum()), 2048):
         a, b = np.searchsorted(column, [low, low + 2048])
         held = np.zeros((n, 2048), np.float32)
         held[row[a:b], column[a:b] - low] = 1
-        both += held @ held.T
-    linked = 100 * both.astype(np.int64) >= percent * (size[:, None] + size[None, :] - both.astype(np.int64))
-    edges, open_ = [], np.ones(n, bool)
-    for i in range(n):
-        if not open_[i]:
-            continue
-        open_[i], front = False, np.array([i])
-        while len(front):
-            front = np.flatnonzero(linked[front].any(0) & open_)
-            open_[front] = False
-            edges += [(nodes[i], nodes[j]) for j in front]
-    return pa.table({"a": pa.array([e[0] for e in edges], pa.binary()), "b": pa.array([e[1] for e in edges], pa.binary())})
+        both += held[of] @ held.T
+    both = both.astype(np.int64)
+    return 100 * both >= percent * (size[of][:, None] + size[None, :] - both)
+
+
+def _trees(linked: np.ndarray) -> list[np.ndarray]:
+    """The connected nodes of a symmetric matrix of links, group by group."""
+    groups, open_ = [], np.ones(len(linked), bool)
+    for i in range(len(linked)):
+        if open_[i]:
+            open_[i], front = False, np.array([i])
+            group = [front]
+            while len(front):
+                front = np.flatnonzero(linked[front].any(0) & open_)
+                open_[front] = False
+                group.append(front)
+            groups.append(np.concatenate(group))
+    return groups
+
+
+def _edges(hub: bytes, pairs: list[tuple[bytes, bytes | None]]) -> pa.Table:
+    a, b = zip(*pairs, strict=True) if pairs else ((), ())
+    return pa.table({"hub": pa.array([hub] * len(a), pa.binary()), "a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
+
+
+def _links_in_block(percent: int, members: pa.Table) -> pa.Table:
+    """Edges that connect the linked texts of a block; with a null end, those that have no link to the hub there."""
+    hub, nodes = members["hub"][0].as_py(), members["node"].to_pylist()
+    pairs: list[tuple[bytes, bytes | None]] = []
+    for group in _trees(_overlaps(percent, members["text"], np.arange(len(nodes)))):
+        names = [nodes[i] for i in group]
+        pairs += [(names[0], name) for name in names[1:]]
+        if hub not in names:
+            pairs += [(name, None) for name in names]
+    return _edges(hub, pairs)
+
+
+def _links_of_rest(percent: int, members: pa.Table) -> pa.Table:
+    """Edges between the texts marked `rest` and all others; those that are not marked count as the hub, which they are connected with."""
+    hub, nodes = members["hub"][0].as_py(), members["node"].to_pylist()
+    once = np.array(sorted({node: i for i, node in enumerate(nodes)}.values()))
+    members = members.take(pa.array(once))
+    nodes, rest = [nodes[i] for i in once], members["rest"].to_numpy()
+    of = np.flatnonzero(rest)
+    found = _overlaps(percent, members["text"], of)
+    linked = np.zeros((len(of) + 1, len(of) + 1), bool)
+    linked[:-1, :-1] = found[:, of]
+    linked[-1, :-1] = linked[:-1, -1] = found[:, ~rest].any(1)
+    names = [*(nodes[i] for i in of), hub]
+    return _edges(hub, [(names[group[0]], names[i]) for group in _trees(linked) for i in group[1:]])
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -140,6 +178,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
         now = staged(small.unionByName(least.select("a", F.col("m").alias("b"))).distinct(), "links")
 
 
+def _linked_members(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Edges (a, b) that connect the members (hub, node) of every hub just as links between all pairs of them would."""
+    blocks = members.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    own = F.pmod(F.hash("node"), F.col("blocks"))
+    dealt = members.join(blocks, "hub").withColumn("block", F.explode(F.when(F.col("hub") == F.col("node"), every).otherwise(F.array(own))))
+    schema = "hub binary, a binary, b binary"
+    first = staged(dealt.join(texts, "node").groupBy("hub", "block").applyInArrow(lambda block: _links_in_block(percent, block), schema), "links-in-blocks")
+
+    rest = first.where("b is null").select("hub", F.col("a").alias("node"), F.lit(True).alias("rest"))
+    parts_of_rest = rest.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+    wide = members.join(blocks.where("blocks > 1").join(parts_of_rest, "hub"), "hub").join(rest, ["hub", "node"], "left")
+    wide = wide.select("hub", "node", F.coalesce("rest", F.lit(False)).alias("rest"), "blocks", "parts", own.alias("block"))
+    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    met = wide.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select("hub", "node", "rest", "block", "part").union(
+        wide.where("rest").withColumn("part", part).withColumn("block", F.explode(every)).select("hub", "node", "rest", "block", "part")
+    )
+    second = met.join(texts, "node").groupBy("hub", "block", "part").applyInArrow(lambda block: _links_of_rest(percent, block), schema)
+    return first.where("b is not null").union(second).select("a", "b")
+
+
 def _text_hashes(text: str) -> dict[str, F.Column]:
     return {"t1": F.xxhash64(text), "t2": F.xxhash64(F.lit(1), text)}
 
@@ -172,15 +231,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85, key: str = "doc_id", tex
     buckets = keys.groupBy("table_key").agg(F.count("*").alias("n"), F.max_by("node", F.struct("weight", "node")).alias("hub")).where("n > 1")
     members = staged(keys.join(buckets, "table_key").select("hub", "node").distinct(), "candidates")
 
-    sizes = members.groupBy("hub").agg(F.count("*").alias("n"))
-    n_blocks = F.greatest(F.least(F.ceil(F.col("n") / SMALL_BLOCK), F.lit(SPREAD)), F.ceil(F.col("n") / BLOCK)).cast("int")
-    dealt = members.join(sizes, "hub").select("hub", "node", n_blocks.alias("blocks"))
-    own = F.pmod(F.hash("node"), F.col("blocks"))
-    dealt = dealt.withColumn("own", own).select("hub", "node", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    dealt = dealt.select("hub", "node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     wanted = sketches.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min(F.struct("t1", "t2")).alias("t")).select("node", "t.t1", "t.t2")
-    texts = rows.select("t1", "t2", "text").join(wanted, ["t1", "t2"]).groupBy("node").agg(F.any_value("text").alias("text"))
-    edges = dealt.join(texts, "node").groupBy("hub", "i", "j").applyInArrow(lambda members: _links(percent, members), "a binary, b binary")
+    texts = staged(rows.select("t1", "t2", "text").join(wanted, ["t1", "t2"]).groupBy("node").agg(F.any_value("text").alias("text")), "candidate-texts")
+    edges = _linked_members(members, texts, percent)
 
     roots = connected_components(edges)
     by_text = sketches.join(roots, "node", "left").select("t1", "t2", "n_shingles", F.coalesce("root", "node").alias("root"))
@@ -201,10 +254,8 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 85, key: str = "doc_id"
     The row has the group's smallest `key`. Keys may be null or repeated: among rows
     with the same one the text decides, and equal texts are as good as each other.
     """
-    found = near_duplicates(docs, percent, key, text, root="near duplicate root").where("kept")
-    rows = found.select(
-        F.col("near duplicate root").alias("root"),
-        F.when(F.col("near duplicate root").isNull(), F.monotonically_increasing_id()).alias("alone"),
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.xxhash64(F.col(text)).alias("order"),
-    )
-    return rows.groupBy("root", "alone").agg(F.min_by("row", "order").alias("row")).select("row.*")
+    has_words = F.coalesce(F.col(text), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    found = near_duplicates(docs.where(has_words), percent, key, text, root="near duplicate root").where("kept")
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    one = found.groupBy("near duplicate root").agg(F.min_by(row, F.xxhash64(F.col(text))).alias("row"))
+    return one.select("row.*").union(docs.where(~has_words))

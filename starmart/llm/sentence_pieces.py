@@ -9,6 +9,7 @@ So the ids are those of the SentencePiece library.
 
 from __future__ import annotations
 
+import heapq
 import os
 from dataclasses import dataclass
 
@@ -31,15 +32,28 @@ def default_model() -> str:
 
 
 def merge(text: str, score: dict[str, float]) -> tuple[list[str], tuple[str, str] | None]:
-    """Byte-pair merging by the best score, leftmost first; also the last pair merged."""
+    """Byte-pair merging by the best score, leftmost first; also the last pair merged.
+
+    Pairs wait in a heap, so the time of long texts grows hardly faster than their length.
+    """
     symbols, last = list(text), None
-    while True:
-        best = max(((score[a + b], -i) for i, (a, b) in enumerate(zip(symbols, symbols[1:])) if a + b in score), default=None)
-        if best is None:
-            return symbols, last
-        i = -best[1]
-        last = (symbols[i], symbols[i + 1])
-        symbols[i:i + 2] = ["".join(last)]
+    size = len(symbols)
+    before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+    waiting = [(-score[a + b], i, a + b) for i, (a, b) in enumerate(zip(symbols, symbols[1:])) if a + b in score]
+    heapq.heapify(waiting)
+    while waiting:
+        _, i, made = heapq.heappop(waiting)
+        j = after[i]
+        if not symbols[i] or j == size or symbols[i] + symbols[j] != made:
+            continue  # one of the two has merged with another neighbour since
+        last = (symbols[i], symbols[j])
+        symbols[i], symbols[j], after[i] = made, "", after[j]
+        if after[i] < size:
+            before[after[i]] = i
+        for a, b in ((before[i], i), (i, after[i])):
+            if a >= 0 and b < size and symbols[a] + symbols[b] in score:
+                heapq.heappush(waiting, (-score[symbols[a] + symbols[b]], a, symbols[a] + symbols[b]))
+    return [s for s in symbols if s], last
 
 
 @dataclass

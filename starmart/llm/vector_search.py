@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from starmart.llm.batches import staged
 
-BLOCK_ROWS, BLOCK_QUERIES = 16_384, 256
+#: Every block of rows meets every block of queries. Large blocks keep the copies few; both take a few megabytes.
+BLOCK_ROWS, BLOCK_QUERIES = 16_384, 16_384
 
 
 class BitSlices:

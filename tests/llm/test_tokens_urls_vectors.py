@@ -31,6 +31,13 @@ def test_pieces_are_those_of_the_library(docs):
         assert r.decoded == r.text and r.round_trip
 
 
+def test_long_runs_of_spaces_become_the_pieces_of_the_library(spark):
+    library = sentencepiece.SentencePieceProcessor(model_file=default_model())
+    texts = [" " * 100_000 + "x", "a" + " " * 33_333, "  b" * 500]
+    found = encode_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), verify=True).collect()
+    assert all(r.pieces == library.encode(r.text) and r.round_trip for r in found) and len(found) == 3
+
+
 def test_packed_sequences_give_every_text_back(docs):
     encoding = tiktoken.Encoding("t", pat_str=PATTERN, mergeable_ranks=load_ranks(default_ranks()), special_tokens={})
     found = {}
