@@ -6,6 +6,7 @@ import pytest
 
 from starmart.plans import jobs, runs
 from starmart.plans.jobs_sql import SQL_BY_JOB
+from starmart.plans.star import RawSources, StarBuild
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 LAZY_JOBS = sorted(set(SQL_BY_JOB) | {"orders_by_state_approx", "star_constraints"})
@@ -41,3 +42,17 @@ def test_fact_scans_read_only_needed_columns(spark, root):
     assert "order_approved_at" not in read
     assert "order_estimated_delivery_date" not in read
     assert "shipping_limit_date" not in read
+
+
+def test_a_first_load_shuffles_orders_once_for_the_fact(spark, root):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        build = StarBuild(RawSources(spark, f"{root}/sf0.001"))
+        build.tagged("items")
+        plan = build.fact()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    # Orders by id; items by their key, then by order id.
+    assert plan.count("Exchange hashpartitioning") == 3
