@@ -1,5 +1,7 @@
 """Sources delivered as CSV give what the same sources in Parquet give."""
 
+from pyspark.sql import functions as F
+
 from compare import assert_same_rows, duck, duck_rows, spark_rows
 from starmart.plans import jobs_sql, runs
 from starmart.sources.raw import ALL_SOURCES, SOURCES, csv_options, landing_order, read_source, source_path, source_profile
@@ -75,3 +77,11 @@ def test_profile_of_a_source_without_rows(spark, workdir):
         f.write("seller_id,seller_state\n")
     rows = sorted(tuple(r) for r in source_profile(spark, workdir).collect())
     assert rows == [("sellers", "seller_id", 0, 0, 0), ("sellers", "seller_state", 0, 0, 0)]
+
+
+def test_csv_rows_get_their_landing_order_without_a_shuffle(spark, workdir):
+    rows = spark.range(4).select(F.col("id").cast("string").alias("seller_id"), F.lit("SP").alias("seller_state"))
+    rows.repartition(2).write.option("header", True).csv(source_path(workdir, "sellers", "csv"))
+    read = read_source(spark, workdir, "sellers", fmt="csv")
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and read.select("row_seq").distinct().count() == 4
