@@ -185,3 +185,14 @@ def test_kpi_suite_carries_on_past_a_failing_kpi(spark):
     ]
     got = [tuple(r) for r in kpis.run_kpi_suite(spark, kpi_list, show=False).orderBy("position").collect()]
     assert got == [(1, "first", True, 3), (2, "second", False, None), (3, "third", True, 5)]
+
+
+def test_items_of_other_orders_are_dropped_before_the_match(spark):
+    """Orders and items made up for the test; some items have no order id."""
+    from starmart.operators.facts import active_items, possible_items
+
+    orders = spark.range(200).select(F.concat(F.lit("o"), "id").alias("order_id"))
+    items = spark.range(6000).select(F.when(F.col("id") % 50 > 0, F.concat(F.lit("o"), "id")).alias("order_id"), F.col("id").alias("row_seq"))
+    possible = possible_items(items, orders, 200)
+    assert possible.columns == items.columns and possible.count() < 1500
+    assert sorted(r.row_seq for r in active_items(possible, orders).collect()) == [n for n in range(200) if n % 50]

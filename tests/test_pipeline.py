@@ -213,6 +213,31 @@ def test_unchanged_refresh_writes_no_dimension_files(spark, full, workdir):
         assert sorted(spark_rows(read_star(store)[table])) == star[table]
 
 
+def test_a_load_upserts_only_extracts_that_a_dimension_does_not_hold(spark, full, workdir, monkeypatch):
+    source, _, _, star = full
+    rows, upsert = [], pipeline.stage_dimension_upsert
+    monkeypatch.setattr(pipeline, "stage_dimension_upsert", lambda store, table, delta, *a, **k: (rows.append(delta.count()), upsert(store, table, delta, *a, **k))[1])
+    store = TableStore(spark, workdir, new=True)
+    for last in (10, 11, 12, 12):
+        refresh_dimensions(RawSources(spark, source, max_batch=last), store, sources=("customers",))
+    new = StarBuild(RawSources(spark, source, min_batch=12)).dim_customer.count()
+    assert len(rows) == 3 and rows[2] == new < rows[0] / 4
+    assert sorted(spark_rows(read_star(store)["dim_customer"])) == star["dim_customer"]
+    store.point({"dim_customer": store.folders("dim_customer")[:1]})  # changed by something else
+    refresh_dimensions(RawSources(spark, source), store, sources=("customers",))
+    assert sorted(spark_rows(read_star(store)["dim_customer"])) == star["dim_customer"]
+
+
+def test_the_newest_record_is_found_by_the_columns_asked_for(spark, full, workdir):
+    source, _, _, _ = full
+    store = TableStore(spark, workdir, new=True)
+    for last in (6, 12):
+        refresh_dimensions(RawSources(spark, source, max_batch=last), store, sources=("sellers",))
+    found = pipeline.read_dimension(store, "dim_seller", columns=("seller_id", "row_seq"))
+    assert len(store.folders("dim_seller")) == 2 and "seller_city" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(spark_rows(found)) == sorted(spark_rows(pipeline.read_dimension(store, "dim_seller").select("seller_id", "row_seq")))
+
+
 def test_many_upserts_of_a_dimension_are_merged(spark, workdir, monkeypatch):
     """Sellers made up for the test."""
     monkeypatch.setattr(pipeline, "MOST_FOLDERS", 2)
